@@ -242,3 +242,61 @@ def validate_menu_items(root: str) -> dict:
             names.add(b.get("title"))
         out[r["seq"]] = reason
     return out
+
+
+def available(root: str) -> dict:
+    avail = {r["inventory_id"]: r["quantity"] for r in rows(root, "ingredients")}
+    for r in rows(root, "reservations"):
+        if r["inventory_id"] in avail:
+            avail[r["inventory_id"]] -= r["reserved_quantity"]
+    return avail
+
+
+def admit_orders(root: str, orders: list, avail: dict | None = None) -> list:
+    """Sequential admission of (key, body, pre_reason) triples; returns (key, reason, amount)."""
+    customers = {r["customer_id"] for r in rows(root, "patrons")}
+    menu = {r["menu_item_id"]: r["price"] for r in rows(root, "menu_items")}
+    recipes = recipes_by_item(root)
+    left = dict(available(root) if avail is None else avail)
+    out = []
+    for key, b, pre in orders:
+        reason = pre
+        if reason is None:
+            reason = "malformed" if not order_ok(b) else order_rules(b, customers)
+        amount = None
+        if reason is None:
+            need = {i: q for i, q in demand(b, recipes).items() if i in left}
+            if any(q > left[i] for i, q in need.items()):
+                reason = "inventory not available"
+            else:
+                amount, reason = price(b, menu)
+                if reason is None:
+                    for i, q in need.items():
+                        left[i] -= q
+        out.append((key, reason, amount))
+    return out
+
+
+def create_orders(root: str) -> dict:
+    reqs = [(r["seq"], body(r), None) for r in requests(root) if r["route"] == "POST /orders"]
+    return {k: (reason, amount) for k, reason, amount in admit_orders(root, reqs)}
+
+
+def close_orders(root: str) -> dict:
+    status = {r["order_id"]: r["status"] for r in rows(root, "cafe_orders")}
+    out = {}
+    for r in requests(root):
+        if r["route"] != "POST /orders/{id}/close":
+            continue
+        t = r["target_id"]
+        key = int(t) if t is not None and INT_TEXT.match(t) else None
+        if key is None:
+            out[r["seq"]] = "invalid UUID format"
+        elif key not in status:
+            out[r["seq"]] = "order not found"
+        elif status[key] != "open":
+            out[r["seq"]] = "order is not open"
+        else:
+            status[key] = "completed"
+            out[r["seq"]] = None
+    return out
