@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from larder.jobs.common import data_clock, tables
 from larder.jobs.intake import parsed_requests
-from larder.operators import orders
+from larder.operators import batch, orders
 from larder.operators.changes import Changes
 from larder.session import new_output_dir
 
@@ -56,3 +56,14 @@ def delete_orders(spark: SparkSession, root: str) -> DataFrame:
     write_changes(spark, changes, "delete-orders",
                   ("cafe_orders", "order_lines", "status_events", "reservations"))
     return changes.verdicts
+
+
+def process_order_batches(spark: SparkSession, root: str) -> DataFrame:
+    t = tables(spark, root)
+    changes = batch.process_order_batches(t, parsed_requests(spark, root), data_clock(t))
+    write_changes(spark, changes, "order-batches", ("ingredients",))
+    return changes.verdicts
+
+
+def batch_report(spark: SparkSession, root: str) -> DataFrame:
+    return batch.batch_report(tables(spark, root), parsed_requests(spark, root))

@@ -300,3 +300,24 @@ def close_orders(root: str) -> dict:
             status[key] = "completed"
             out[r["seq"]] = None
     return out
+
+
+def batches(root: str) -> dict:
+    """Per batch seq: list of (purchase_index, note, amount); malformed batches one row."""
+    out = {}
+    queue = []
+    for r in requests(root):
+        if r["route"] != "POST /orders/batch":
+            continue
+        b = body(r)
+        ok = isinstance(b, dict) and _is(b.get("purchases"), "arr") and all(
+            order_ok(p) for p in b.get("purchases") or [])
+        if not ok:
+            out[r["seq"]] = [(None, "malformed", None)]
+            continue
+        out[r["seq"]] = []
+        for i, p in enumerate(b.get("purchases") or []):
+            queue.append(((r["seq"], i), p, None))
+    for (seq, i), reason, amount in admit_orders(root, queue):
+        out[seq].append((i, reason, amount))
+    return out

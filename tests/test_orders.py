@@ -28,3 +28,23 @@ def test_create_orders_keys_are_new_and_unique(spark, root):
 def test_close_orders_matches_sequential_rules(spark, root):
     got = {r.seq: r.reason for r in jobs.close_orders(spark, root).collect()}
     assert got == brute.close_orders(root)
+
+
+def test_batches_match_sequential_admission(spark, root):
+    got = {}
+    for r in jobs.process_order_batches(spark, root).collect():
+        got.setdefault(r.seq, []).append((r.purchase_index, r.note, r.amount))
+    want = brute.batches(root)
+    assert {k: sorted(v, key=repr) for k, v in got.items()} == {
+        k: sorted(v, key=repr) for k, v in want.items()}
+
+
+def test_batch_report_totals(spark, root):
+    verdicts = brute.batches(root)
+    report = jobs.batch_report(spark, root).collect()
+    for r in report:
+        rows = [v for v in verdicts[r.seq] if v[0] is not None]
+        assert r.total == len(rows) == r.confirmed + r.declined
+        assert r.confirmed == sum(1 for v in rows if v[1] is None)
+        assert float(r.revenue) == float(sum(v[2] for v in rows if v[1] is None) or 0)
+    assert {r.seq for r in report} == set(verdicts)
