@@ -321,3 +321,33 @@ def batches(root: str) -> dict:
     for (seq, i), reason, amount in admit_orders(root, queue):
         out[seq].append((i, reason, amount))
     return out
+
+
+def ingredient_writes(root: str, routes: tuple) -> dict:
+    """Sequential ingredient creates/updates: seq -> (reason, inventory_id, change, type)."""
+    qty = {r["inventory_id"]: r["quantity"] for r in rows(root, "ingredients")}
+    next_id = max(qty) if qty else 0
+    out = {}
+    for r in requests(root):
+        if r["route"] not in routes:
+            continue
+        b = body(r)
+        reason = "malformed" if not ingredient_ok(b) else ingredient_rules(b)
+        update = r["route"] == "PUT /inventory/{id}"
+        key = None
+        if update:
+            t = r["target_id"]
+            key = int(t) if t is not None and INT_TEXT.match(t) else None
+            if reason is None and key not in qty:
+                reason = "inventory item not found"
+        if reason is not None:
+            out[r["seq"]] = (reason, key if update else None, None, None)
+            continue
+        stock = Decimal(str(b["stock"])).quantize(Decimal("0.0001"), rounding=ROUND_HALF_UP)
+        if not update:
+            next_id += 1
+            key = next_id
+        change = stock - qty.get(key, Decimal(0))
+        qty[key] = stock
+        out[r["seq"]] = (None, key, change, "addition" if change > 0 else "consumption")
+    return out
