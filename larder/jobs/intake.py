@@ -14,7 +14,12 @@ from larder.sources.requests import parse_requests as parse, purchase_rows, requ
 
 
 def parsed_requests(spark: SparkSession, root: str) -> DataFrame:
-    return parse(requests(spark, root))
+    """The parsed request log, materialised once in the shared checkpoint folder.
+
+    JSON parsing is the costly part of every request job; later stages reuse the result
+    instead of re-parsing for every action.
+    """
+    return parse(requests(spark, root)).checkpoint(eager=True)
 
 
 def parse_requests(spark: SparkSession, root: str) -> DataFrame:
