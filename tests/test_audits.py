@@ -11,3 +11,11 @@ AUDITS = ["stock_reconciliation", "order_total_reconciliation", "reservation_aud
 @pytest.mark.parametrize("name", AUDITS)
 def test_audit_matches_reference_sql(spark, mid_dir, name):
     assert_same_rows(getattr(audits, name)(spark, mid_dir), reference_sql(name), mid_dir)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_constraint_audit_matches_reference_sql(spark, data_root, folder):
+    import os
+    root = os.path.join(data_root, folder)
+    assert_same_rows(audits.check_constraints(spark, root), reference_sql("check_constraints"),
+                     root)
