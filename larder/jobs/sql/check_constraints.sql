@@ -7,8 +7,6 @@ SELECT 'menu_items', 'length', 'name', CAST(menu_item_id AS VARCHAR) FROM menu_i
 UNION ALL
 SELECT 'menu_items' AS "table", 'not_null' AS rule, 'price' AS "column", CAST(menu_item_id AS VARCHAR) AS key FROM menu_items WHERE price IS NULL
 UNION ALL
-SELECT 'menu_items' AS "table", 'not_null' AS rule, '2)' AS "column", CAST(menu_item_id AS VARCHAR) AS key FROM menu_items WHERE 2) IS NULL
-UNION ALL
 SELECT 'menu_items', 'enum', 'size', CAST(menu_item_id AS VARCHAR) FROM menu_items WHERE size NOT IN ('small', 'medium', 'large', 'extra_large')
 UNION ALL
 SELECT 'menu_items' AS "table", 'not_null' AS rule, 'category' AS "column", CAST(menu_item_id AS VARCHAR) AS key FROM menu_items WHERE category IS NULL
@@ -25,16 +23,12 @@ SELECT 'ingredients', 'length', 'name', CAST(inventory_id AS VARCHAR) FROM ingre
 UNION ALL
 SELECT 'ingredients' AS "table", 'not_null' AS rule, 'quantity' AS "column", CAST(inventory_id AS VARCHAR) AS key FROM ingredients WHERE quantity IS NULL
 UNION ALL
-SELECT 'ingredients' AS "table", 'not_null' AS rule, '4)' AS "column", CAST(inventory_id AS VARCHAR) AS key FROM ingredients WHERE 4) IS NULL
-UNION ALL
 SELECT 'ingredients' AS "table", 'not_null' AS rule, 'unit' AS "column", CAST(inventory_id AS VARCHAR) AS key FROM ingredients WHERE unit IS NULL
 UNION ALL
 SELECT 'ingredients', 'enum', 'unit', CAST(inventory_id AS VARCHAR) FROM ingredients WHERE unit NOT IN ('kg', 'l', 'pcs')
 UNION ALL
 SELECT 'ingredients' AS "table", 'not_null' AS rule, 'price' AS "column", CAST(inventory_id AS VARCHAR) AS key FROM ingredients WHERE price IS NULL
 UNION ALL
-SELECT 'ingredients' AS "table", 'not_null' AS rule, '2)' AS "column", CAST(inventory_id AS VARCHAR) AS key FROM ingredients WHERE 2) IS NULL
-UNION ALL
 SELECT 'ingredients', 'primary_key', 'inventory_id', CAST(inventory_id AS VARCHAR) FROM ingredients WHERE inventory_id IS NOT NULL GROUP BY inventory_id HAVING COUNT(*) > 1
 UNION ALL
 SELECT 'recipe_lines' AS "table", 'not_null' AS rule, 'recipe_line_id' AS "column", CAST(recipe_line_id AS VARCHAR) AS key FROM recipe_lines WHERE recipe_line_id IS NULL
@@ -45,8 +39,6 @@ SELECT 'recipe_lines' AS "table", 'not_null' AS rule, 'inventory_id' AS "column"
 UNION ALL
 SELECT 'recipe_lines' AS "table", 'not_null' AS rule, 'quantity' AS "column", CAST(recipe_line_id AS VARCHAR) AS key FROM recipe_lines WHERE quantity IS NULL
 UNION ALL
-SELECT 'recipe_lines' AS "table", 'not_null' AS rule, '3)' AS "column", CAST(recipe_line_id AS VARCHAR) AS key FROM recipe_lines WHERE 3) IS NULL
-UNION ALL
 SELECT 'recipe_lines', 'primary_key', 'recipe_line_id', CAST(recipe_line_id AS VARCHAR) FROM recipe_lines WHERE recipe_line_id IS NOT NULL GROUP BY recipe_line_id HAVING COUNT(*) > 1
 UNION ALL
 SELECT 'price_changes' AS "table", 'not_null' AS rule, 'price_id' AS "column", CAST(price_id AS VARCHAR) AS key FROM price_changes WHERE price_id IS NULL
@@ -55,12 +47,8 @@ SELECT 'price_changes' AS "table", 'not_null' AS rule, 'menu_item_id' AS "column
 UNION ALL
 SELECT 'price_changes' AS "table", 'not_null' AS rule, 'old_price' AS "column", CAST(price_id AS VARCHAR) AS key FROM price_changes WHERE old_price IS NULL
 UNION ALL
-SELECT 'price_changes' AS "table", 'not_null' AS rule, '2)' AS "column", CAST(price_id AS VARCHAR) AS key FROM price_changes WHERE 2) IS NULL
-UNION ALL
 SELECT 'price_changes' AS "table", 'not_null' AS rule, 'new_price' AS "column", CAST(price_id AS VARCHAR) AS key FROM price_changes WHERE new_price IS NULL
 UNION ALL
-SELECT 'price_changes' AS "table", 'not_null' AS rule, '2)' AS "column", CAST(price_id AS VARCHAR) AS key FROM price_changes WHERE 2) IS NULL
-UNION ALL
 SELECT 'price_changes' AS "table", 'not_null' AS rule, 'changed_at' AS "column", CAST(price_id AS VARCHAR) AS key FROM price_changes WHERE changed_at IS NULL
 UNION ALL
 SELECT 'price_changes', 'primary_key', 'price_id', CAST(price_id AS VARCHAR) FROM price_changes WHERE price_id IS NOT NULL GROUP BY price_id HAVING COUNT(*) > 1
@@ -89,8 +77,6 @@ SELECT 'cafe_orders', 'enum', 'status', CAST(order_id AS VARCHAR) FROM cafe_orde
 UNION ALL
 SELECT 'cafe_orders' AS "table", 'not_null' AS rule, 'total_amount' AS "column", CAST(order_id AS VARCHAR) AS key FROM cafe_orders WHERE total_amount IS NULL
 UNION ALL
-SELECT 'cafe_orders' AS "table", 'not_null' AS rule, '2)' AS "column", CAST(order_id AS VARCHAR) AS key FROM cafe_orders WHERE 2) IS NULL
-UNION ALL
 SELECT 'cafe_orders' AS "table", 'not_null' AS rule, 'created_at' AS "column", CAST(order_id AS VARCHAR) AS key FROM cafe_orders WHERE created_at IS NULL
 UNION ALL
 SELECT 'cafe_orders' AS "table", 'not_null' AS rule, 'updated_at' AS "column", CAST(order_id AS VARCHAR) AS key FROM cafe_orders WHERE updated_at IS NULL
@@ -105,12 +91,8 @@ SELECT 'order_lines' AS "table", 'not_null' AS rule, 'order_id' AS "column", CAS
 UNION ALL
 SELECT 'order_lines' AS "table", 'not_null' AS rule, 'quantity' AS "column", CAST(order_item_id AS VARCHAR) AS key FROM order_lines WHERE quantity IS NULL
 UNION ALL
-SELECT 'order_lines' AS "table", 'not_null' AS rule, '3)' AS "column", CAST(order_item_id AS VARCHAR) AS key FROM order_lines WHERE 3) IS NULL
-UNION ALL
 SELECT 'order_lines' AS "table", 'not_null' AS rule, 'price' AS "column", CAST(order_item_id AS VARCHAR) AS key FROM order_lines WHERE price IS NULL
 UNION ALL
-SELECT 'order_lines' AS "table", 'not_null' AS rule, '2)' AS "column", CAST(order_item_id AS VARCHAR) AS key FROM order_lines WHERE 2) IS NULL
-UNION ALL
 SELECT 'order_lines' AS "table", 'not_null' AS rule, 'created_at' AS "column", CAST(order_item_id AS VARCHAR) AS key FROM order_lines WHERE created_at IS NULL
 UNION ALL
 SELECT 'order_lines', 'primary_key', 'order_item_id', CAST(order_item_id AS VARCHAR) FROM order_lines WHERE order_item_id IS NOT NULL GROUP BY order_item_id HAVING COUNT(*) > 1
@@ -135,8 +117,6 @@ SELECT 'reservations' AS "table", 'not_null' AS rule, 'inventory_id' AS "column"
 UNION ALL
 SELECT 'reservations' AS "table", 'not_null' AS rule, 'reserved_quantity' AS "column", CAST(reservation_id AS VARCHAR) AS key FROM reservations WHERE reserved_quantity IS NULL
 UNION ALL
-SELECT 'reservations' AS "table", 'not_null' AS rule, '4)' AS "column", CAST(reservation_id AS VARCHAR) AS key FROM reservations WHERE 4) IS NULL
-UNION ALL
 SELECT 'reservations' AS "table", 'not_null' AS rule, 'created_at' AS "column", CAST(reservation_id AS VARCHAR) AS key FROM reservations WHERE created_at IS NULL
 UNION ALL
 SELECT 'reservations', 'primary_key', 'reservation_id', CAST(reservation_id AS VARCHAR) FROM reservations WHERE reservation_id IS NOT NULL GROUP BY reservation_id HAVING COUNT(*) > 1
@@ -147,8 +127,6 @@ SELECT 'stock_moves' AS "table", 'not_null' AS rule, 'inventory_id' AS "column",
 UNION ALL
 SELECT 'stock_moves' AS "table", 'not_null' AS rule, 'change_amount' AS "column", CAST(transaction_id AS VARCHAR) AS key FROM stock_moves WHERE change_amount IS NULL
 UNION ALL
-SELECT 'stock_moves' AS "table", 'not_null' AS rule, '4)' AS "column", CAST(transaction_id AS VARCHAR) AS key FROM stock_moves WHERE 4) IS NULL
-UNION ALL
 SELECT 'stock_moves' AS "table", 'not_null' AS rule, 'transaction_type' AS "column", CAST(transaction_id AS VARCHAR) AS key FROM stock_moves WHERE transaction_type IS NULL
 UNION ALL
 SELECT 'stock_moves', 'enum', 'transaction_type', CAST(transaction_id AS VARCHAR) FROM stock_moves WHERE transaction_type NOT IN ('addition', 'consumption')
