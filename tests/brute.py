@@ -351,3 +351,52 @@ def ingredient_writes(root: str, routes: tuple) -> dict:
         qty[key] = stock
         out[r["seq"]] = (None, key, change, "addition" if change > 0 else "consumption")
     return out
+
+
+def target_key(text):
+    return int(text) if text is not None and INT_TEXT.match(text) else None
+
+
+def update_orders(root: str) -> dict:
+    status = {r["order_id"]: r["status"] for r in rows(root, "cafe_orders")}
+    queue = []
+    for r in requests(root):
+        if r["route"] != "PUT /orders/{id}":
+            continue
+        b = body(r)
+        key = target_key(r["target_id"])
+        pre = None
+        if order_ok(b):
+            if key is None:
+                pre = "invalid UUID format"
+            elif key not in status:
+                pre = "order not found"
+            elif status[key] != "open":
+                pre = "order is not open"
+        queue.append((r["seq"], b, pre))
+    return {k: (reason, amount) for k, reason, amount in admit_orders(root, queue)}
+
+
+def update_menu_items(root: str) -> dict:
+    ingredients = {r["inventory_id"] for r in rows(root, "ingredients")}
+    names = {r["menu_item_id"]: r["name"] for r in rows(root, "menu_items")}
+    prices = {r["menu_item_id"]: r["price"] for r in rows(root, "menu_items")}
+    out = {}
+    for r in requests(root):
+        if r["route"] != "PUT /menu/{id}":
+            continue
+        b = body(r)
+        key = target_key(r["target_id"])
+        if not product_ok(b):
+            out[r["seq"]] = ("malformed", None, None)
+            continue
+        reason = "product not found" if key not in names else product_rules(b, ingredients)
+        if reason is None and any(n == b.get("title") for k, n in names.items() if k != key):
+            reason = "name already exists"
+        if reason is not None:
+            out[r["seq"]] = (reason, None, None)
+            continue
+        new = Decimal(str(b["unit_price"])).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+        out[r["seq"]] = (None, prices[key], new)
+        names[key], prices[key] = b.get("title"), new
+    return out

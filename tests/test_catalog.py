@@ -35,3 +35,16 @@ def test_ledger_logs_every_accepted_write(spark, root):
 def test_create_menu_items_reasons(spark, root):
     got = {r.seq: r.reason for r in jobs.create_menu_items(spark, root).collect()}
     assert got == brute.validate_menu_items(root)
+
+
+def test_update_menu_items_matches_sequential_updates(spark, root):
+    got = {r.seq: (r.reason, r.old_price, r.new_price)
+           for r in jobs.update_menu_items(spark, root).collect()}
+    assert got == brute.update_menu_items(root)
+
+
+@pytest.mark.parametrize("name", ["delete_menu_items", "delete_inventory"])
+def test_delete_counts_match_reference_sql(spark, root, name):
+    from larder.jobs.reference import reference_sql
+    from tests.compare import assert_same_rows
+    assert_same_rows(getattr(jobs, name)(spark, root), reference_sql(name), root)

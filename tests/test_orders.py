@@ -48,3 +48,15 @@ def test_batch_report_totals(spark, root):
         assert r.confirmed == sum(1 for v in rows if v[1] is None)
         assert float(r.revenue) == float(sum(v[2] for v in rows if v[1] is None) or 0)
     assert {r.seq for r in report} == set(verdicts)
+
+
+def test_update_orders_matches_sequential_admission(spark, root):
+    got = {r.seq: (r.reason, r.amount) for r in jobs.update_orders(spark, root).collect()}
+    assert got == brute.update_orders(root)
+
+
+@pytest.mark.parametrize("name", ["delete_orders"])
+def test_delete_counts_match_reference_sql(spark, root, name):
+    from larder.jobs.reference import reference_sql
+    from tests.compare import assert_same_rows
+    assert_same_rows(getattr(jobs, name)(spark, root), reference_sql(name), root)
