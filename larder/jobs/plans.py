@@ -34,6 +34,8 @@ def merge_daily_increment(spark: SparkSession, root: str) -> DataFrame:
 def replay_request_log(spark: SparkSession, root: str) -> DataFrame:
     """Applies the whole request log; writes the next snapshot and returns the verdicts."""
     t = tables(spark, root)
-    verdicts, after = replay.replay(t, parsed_requests(spark, root), data_clock(t))
-    save_tables(after, os.path.join(new_output_dir(spark, "replayed"), "tables"))
+    base = new_output_dir(spark, "replayed")
+    verdicts, after = replay.replay(t, parsed_requests(spark, root), data_clock(t),
+                                    os.path.join(base, "phases"))
+    save_tables(after, os.path.join(base, "tables"))
     return verdicts

@@ -5,11 +5,16 @@ the previous one, in this order: ingredient writes, ingredient deletes, product
 product updates, product deletes, order creates, order updates, order closes, order
 deletes, then batches. Within a phase requests apply in seq order; across phases the phase
 order stands in for the interleaving of the log.
+
+After every phase the tables it changed, and its verdicts, are written as Parquet under the
+run's folder and read back, so each phase plans against plain table scans instead of the
+whole chain of earlier phases.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -24,10 +29,24 @@ def _verdict_rows(df: DataFrame, route: str, note: str = "reason") -> DataFrame:
                      F.col(note).alias("reason"))
 
 
-def replay(t: Tables, parsed: DataFrame, now: dt.datetime) -> tuple[DataFrame, Tables]:
-    """(verdicts, next snapshot): one verdict per request, ``seq, route, verdict, reason``."""
-    parsed = parsed.checkpoint(eager=True)
-    verdicts = []
+def replay(t: Tables, parsed: DataFrame, now: dt.datetime,
+           work_dir: str) -> tuple[DataFrame, Tables]:
+    """(verdicts, next snapshot): one verdict per request, ``seq, route, verdict, reason``.
+
+    ``work_dir`` is a new folder (on storage every executor reaches) for the phases' tables.
+    """
+    spark = parsed.sparkSession
+    written: list[DataFrame] = []
+
+    def save(phase: str, verdicts: DataFrame, after: Tables, changed: tuple[str, ...]) -> Tables:
+        path = os.path.join(work_dir, phase)
+        verdicts.write.mode("errorifexists").parquet(os.path.join(path, "verdicts"))
+        written.append(spark.read.parquet(os.path.join(path, "verdicts")))
+        fresh = {}
+        for name in changed:
+            after.get(name).write.mode("errorifexists").parquet(os.path.join(path, name))
+            fresh[name] = spark.read.parquet(os.path.join(path, name))
+        return after.with_tables(**fresh)
 
     def deleted(df: DataFrame, key: str, route: str) -> DataFrame:
         named = parsed.where(F.col("route") == route).select("seq", "target_id")
@@ -38,48 +57,42 @@ def replay(t: Tables, parsed: DataFrame, now: dt.datetime) -> tuple[DataFrame, T
             F.lit(None).cast("string").alias("reason"))
 
     step = catalog.write_ingredients(t, parsed, now)
-    verdicts.append(step.verdicts.select(
+    t = save("01-ingredient-writes", step.verdicts.select(
         "seq", "route", F.when(F.col("reason").isNull(), F.lit("accepted"))
-        .otherwise(F.lit("rejected")).alias("verdict"), "reason"))
-    t = _cut(step.tables, ("ingredients", "stock_moves"))
+        .otherwise(F.lit("rejected")).alias("verdict"), "reason"),
+        step.tables, ("ingredients", "stock_moves"))
     step = catalog.delete_inventory(t, parsed)
-    verdicts.append(deleted(step.verdicts, "inventory_id", "DELETE /inventory/{id}"))
-    t = _cut(step.tables, ("ingredients", "recipe_lines", "stock_moves", "reservations"))
+    t = save("02-ingredient-deletes",
+             deleted(step.verdicts, "inventory_id", "DELETE /inventory/{id}"), step.tables,
+             ("ingredients", "recipe_lines", "stock_moves", "reservations"))
     step = catalog.create_menu_items(t, parsed)
-    verdicts.append(_verdict_rows(step.verdicts, "POST /menu"))
-    t = _cut(step.tables, ("menu_items", "recipe_lines"))
+    t = save("03-product-creates", _verdict_rows(step.verdicts, "POST /menu"), step.tables,
+             ("menu_items", "recipe_lines"))
     step = catalog.update_menu_items(t, parsed, now)
-    verdicts.append(_verdict_rows(step.verdicts, "PUT /menu/{id}"))
-    t = _cut(step.tables, ("menu_items", "recipe_lines", "price_changes"))
+    t = save("04-product-updates", _verdict_rows(step.verdicts, "PUT /menu/{id}"), step.tables,
+             ("menu_items", "recipe_lines", "price_changes"))
     step = catalog.delete_menu_items(t, parsed)
-    verdicts.append(deleted(step.verdicts, "menu_item_id", "DELETE /menu/{id}"))
-    t = _cut(step.tables, ("menu_items", "recipe_lines", "price_changes", "order_lines"))
+    t = save("05-product-deletes", deleted(step.verdicts, "menu_item_id", "DELETE /menu/{id}"),
+             step.tables, ("menu_items", "recipe_lines", "price_changes", "order_lines"))
     step = orders.create_orders(t, parsed, now)
-    verdicts.append(_verdict_rows(step.verdicts, "POST /orders"))
-    t = _cut(step.tables, ("cafe_orders", "order_lines", "reservations", "status_events"))
+    t = save("06-order-creates", _verdict_rows(step.verdicts, "POST /orders"), step.tables,
+             ("cafe_orders", "order_lines", "reservations", "status_events"))
     step = orders.update_orders(t, parsed, now)
-    verdicts.append(_verdict_rows(step.verdicts, "PUT /orders/{id}"))
-    t = _cut(step.tables, ("cafe_orders", "order_lines", "reservations"))
+    t = save("07-order-updates", _verdict_rows(step.verdicts, "PUT /orders/{id}"), step.tables,
+             ("cafe_orders", "order_lines", "reservations"))
     step = orders.close_orders(t, parsed, now)
-    verdicts.append(_verdict_rows(step.verdicts, "POST /orders/{id}/close"))
-    t = _cut(step.tables, ("cafe_orders", "ingredients", "reservations", "status_events",
-                           "stock_moves"))
+    t = save("08-order-closes", _verdict_rows(step.verdicts, "POST /orders/{id}/close"),
+             step.tables,
+             ("cafe_orders", "ingredients", "reservations", "status_events", "stock_moves"))
     step = orders.delete_orders(t, parsed)
-    verdicts.append(deleted(step.verdicts, "order_id", "DELETE /orders/{id}"))
-    t = _cut(step.tables, ("cafe_orders", "order_lines", "status_events", "reservations"))
+    t = save("09-order-deletes", deleted(step.verdicts, "order_id", "DELETE /orders/{id}"),
+             step.tables, ("cafe_orders", "order_lines", "status_events", "reservations"))
     step = batch.process_order_batches(t, parsed, now)
     per_batch = step.verdicts.groupBy("seq").agg(
         F.when(F.count_if(F.col("verdict") == "accepted") > 0, F.lit("accepted"))
         .otherwise(F.lit("rejected")).alias("verdict"),
         F.first("note", ignorenulls=True).alias("reason"))
-    verdicts.append(per_batch.select("seq", F.lit("POST /orders/batch").alias("route"),
-                                     "verdict", "reason"))
-    return reduce(DataFrame.unionByName, [v.checkpoint(eager=True) for v in verdicts]), step.tables
-
-
-def _cut(t: Tables, names: tuple[str, ...]) -> Tables:
-    """Materialises the tables a step changed in the shared checkpoint folder.
-
-    The next step then plans against short lineages instead of the whole chain of changes.
-    """
-    return t.with_tables(**{name: t.get(name).checkpoint(eager=True) for name in names})
+    t = save("10-batches", per_batch.select(
+        "seq", F.lit("POST /orders/batch").alias("route"), "verdict", "reason"), step.tables,
+        ("cafe_orders", "order_lines", "status_events", "stock_moves", "ingredients"))
+    return reduce(DataFrame.unionByName, written), t
