@@ -400,3 +400,29 @@ def update_menu_items(root: str) -> dict:
         out[r["seq"]] = (None, prices[key], new)
         names[key], prices[key] = b.get("title"), new
     return out
+
+
+def batch_stock(root: str) -> dict:
+    """Per (batch seq, ingredient): (used rounded per line, on-hand after the batch)."""
+    on_hand = {r["inventory_id"]: r["quantity"] for r in rows(root, "ingredients")}
+    names = {r["inventory_id"]: r["name"] for r in rows(root, "ingredients")}
+    recipes = recipes_by_item(root)
+    verdicts = batches(root)
+    bodies = {r["seq"]: body(r) for r in requests(root) if r["route"] == "POST /orders/batch"}
+    out = {}
+    for seq in sorted(verdicts):
+        used: dict = {}
+        for index, note, _ in verdicts[seq]:
+            if index is None or note is not None:
+                continue
+            for p in bodies[seq]["purchases"][index]["positions"]:
+                for inv, qty in recipes.get(int_key(p["item_id"]), []):
+                    if inv not in on_hand:
+                        continue
+                    exact = qty * Decimal(p["count"])
+                    used[inv] = used.get(inv, Decimal(0)) + exact.quantize(
+                        Decimal("0.01"), rounding=ROUND_HALF_UP)
+                    on_hand[inv] -= exact
+        for inv, u in used.items():
+            out[(seq, inv)] = (names[inv], u, on_hand[inv])
+    return out

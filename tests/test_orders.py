@@ -60,3 +60,9 @@ def test_delete_counts_match_reference_sql(spark, root, name):
     from larder.jobs.reference import reference_sql
     from tests.compare import assert_same_rows
     assert_same_rows(getattr(jobs, name)(spark, root), reference_sql(name), root)
+
+
+def test_batch_report_usage_and_remaining_stock(spark, root):
+    got = {(r.seq, r.inventory_id): (r.name, r.used, r.remaining)
+           for r in jobs.batch_report(spark, root).collect() if r.inventory_id is not None}
+    assert got == brute.batch_stock(root)
