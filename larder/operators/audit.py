@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators.validation import ORDER_STATUSES, SIZES, TRANSACTION_TYPES, UNITS
-from larder.sources.tables import DOMAIN_TABLES, KEY_COLUMNS, Tables, schema_of
+from larder.sources.tables import DOMAIN_TABLES, KEY_COLUMNS, Tables, distinct_rows, schema_of
 
 # Columns that may hold null; every other column of the ten tables is required.
 NULLABLE = {
@@ -151,9 +151,10 @@ def reservation_audit(t: Tables) -> DataFrame:
     """Orders whose held stock per ingredient differs from what their lines require."""
     orders = t.cafe_orders.select("order_id", "status")
     open_ids = orders.where(F.col("status") == "open").select("order_id")
+    held = (t.order_lines.where(F.col("menu_item_id").isNotNull())
+            .join(open_ids, "order_id", "left_semi"))
     expected = (
-        t.lines().where(F.col("menu_item_id").isNotNull())
-        .join(open_ids, "order_id", "left_semi")
+        distinct_rows(held, "order_lines")
         .select("order_id", "menu_item_id", F.col("quantity").alias("_line_qty"))
         .join(t.recipe_lines.select("menu_item_id", "inventory_id",
                                     F.col("quantity").alias("_recipe_qty")), "menu_item_id")

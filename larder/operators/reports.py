@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.functions.columns import contains_text, month_number, parse_day, ts_literal
-from larder.sources.tables import Tables
+from larder.sources.tables import Tables, distinct_rows
 
 
 def total_sales(t: Tables) -> DataFrame:
@@ -25,8 +25,7 @@ def total_sales(t: Tables) -> DataFrame:
 def product_quantities(t: Tables) -> DataFrame:
     """Summed line quantity per existing product, copies counted once."""
     per_product = (
-        t.lines()
-        .where(F.col("menu_item_id").isNotNull())
+        distinct_rows(t.order_lines.where(F.col("menu_item_id").isNotNull()), "order_lines")
         .groupBy("menu_item_id")
         .agg(F.sum("quantity").alias("total_quantity"))
     )
@@ -70,10 +69,12 @@ def ordered_item_counts(t: Tables, start: str | None = None, end: str | None = N
         lo = parse_day(start)
     if end is not None:
         hi = parse_day(end)
+    # Filter first, then collapse redelivered copies: copies are identical, so only the
+    # lines in the range reach the dedup shuffle.
+    in_range = t.order_lines.where(F.col("created_at").between(ts_literal(lo), ts_literal(hi))
+                                   & F.col("menu_item_id").isNotNull())
     per_product = (
-        t.lines()
-        .where(F.col("created_at").between(ts_literal(lo), ts_literal(hi))
-               & F.col("menu_item_id").isNotNull())
+        distinct_rows(in_range, "order_lines")
         .groupBy("menu_item_id")
         .agg(F.count(F.lit(1)).alias("lines"))
     )
@@ -165,7 +166,15 @@ def search_orders(t: Tables, q: str, min_price=None, max_price=None) -> DataFram
     )
     customers = t.patrons.select("customer_id", F.col("name").alias("customer_name"))
     items = t.menu_items.select("menu_item_id", F.col("name").alias("item_name"))
-    lines = t.lines().select("order_id", "menu_item_id")
+    # Narrow the line log before the joins: a line can only match through a matching item
+    # (a subset of the bounded menu) or through an order of a matching customer.
+    item_hits = items.where(contains_text("item_name", q)).select("menu_item_id")
+    customer_hits = customers.where(contains_text("customer_name", q)).select("customer_id")
+    orders_of_hits = orders.join(customer_hits, "customer_id", "left_semi").select("order_id")
+    raw = t.order_lines.select("order_item_id", "order_id", "menu_item_id")
+    candidates = raw.join(item_hits, "menu_item_id", "left_semi").unionByName(
+        raw.join(orders_of_hits, "order_id", "left_semi"))
+    lines = distinct_rows(candidates, "order_lines").select("order_id", "menu_item_id")
     matched = (
         lines.join(items, "menu_item_id")
         .join(orders, "order_id")
