@@ -66,18 +66,23 @@ def _is_integer(v: Column, path: str) -> Column:
     return _absent_or(t, t.isin(*_INTEGER_TYPES))
 
 
+# Containers are recognised by casting to a map or array of Variant values, which reads only
+# the top level; the schema of a whole object or array would walk and merge every element.
+def _absent(v: Column, path: str) -> Column:
+    value = F.try_variant_get(v, path, "variant")
+    return value.isNull() | F.is_variant_null(value)
+
+
 def _is_object(v: Column, path: str) -> Column:
-    t = _type_at(v, path)
-    return _absent_or(t, t.startswith("OBJECT"))
+    return _absent(v, path) | F.try_variant_get(v, path, "map<string,variant>").isNotNull()
 
 
 def _is_array(v: Column, path: str) -> Column:
-    t = _type_at(v, path)
-    return _absent_or(t, t.startswith("ARRAY"))
+    return _absent(v, path) | F.try_variant_get(v, path, "array<variant>").isNotNull()
 
 
 def _is_object_value(v: Column) -> Column:
-    return F.coalesce(F.schema_of_variant(v).startswith("OBJECT"), F.lit(False))
+    return F.coalesce(F.try_variant_get(v, "$", "map<string,variant>").isNotNull(), F.lit(False))
 
 
 def _elements(v: Column, path: str) -> Column:
@@ -209,16 +214,18 @@ def parse_requests(raw: DataFrame) -> DataFrame:
         .when(F.col("kind") == "product", product_well_typed(v))
         .when(F.col("kind") == "ingredient", ingredient_well_typed(v))
     )
-    malformed = (F.col("kind") != "none") & ~F.coalesce(well_typed, F.lit(False))
-    ok = ~malformed
+    # The flag gets its own projection so the type checks run once per row; the typed
+    # values below refer to the column instead of repeating the check.
+    flagged = staged.withColumn(
+        "malformed", (F.col("kind") != "none") & ~F.coalesce(well_typed, F.lit(False)))
+    ok = ~F.col("malformed")
 
     def only(kind_name: str, value: Column, type_ddl: str) -> Column:
         return F.when(ok & (F.col("kind") == kind_name), value).otherwise(F.lit(None).cast(type_ddl))
 
     purchases = F.transform(_elements(v, "$.purchases"), order_value)
-    return staged.select(
-        "seq", "received_at", "route", "kind", "target_text", "target_id",
-        malformed.alias("malformed"),
+    return flagged.select(
+        "seq", "received_at", "route", "kind", "target_text", "target_id", "malformed",
         only("order", order_value(v), ORDER_TYPE).alias("order"),
         only("batch", F.coalesce(purchases, F.array().cast(f"array<{ORDER_TYPE}>")),
              f"array<{ORDER_TYPE}>").alias("purchases"),
