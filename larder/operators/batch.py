@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.columns import integer_key, round_half_up, ts_literal
-from larder.operators.admission import dense_new_keys, prefix_sum
+from larder.functions.ordered import dense_new_keys, prefix_sum
 from larder.operators.changes import Changes, append, max_key
 from larder.operators.orders import KEYS, _new_lines, _status_rows, judge_purchases
 from larder.sources.requests import purchase_rows

@@ -8,11 +8,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.functions.columns import integer_key, ts_literal
-from larder.operators.admission import dense_new_keys
+from larder.functions.ordered import dense_new_keys, previous_value
 from larder.operators.changes import Changes, append, max_key
 from larder.operators.validation import (
     MALFORMED, NAME_TAKEN, NO_PRODUCT, ingredient_failure, product_failure, size_value,
@@ -92,9 +92,10 @@ def judge_product_updates(t: Tables, parsed: DataFrame) -> DataFrame:
     renames = checked.where(F.col("_pre").isNull()).select(
         F.col("target_id").alias("_holder"), "_title", F.col("seq").alias("_since"))
     held = stored.unionByName(renames)
-    # A holder keeps a name from _since until its next rename.
-    next_rename = Window.partitionBy("_holder").orderBy("_since")
-    held = held.withColumn("_until", F.lead("_since").over(next_rename))
+    # A holder keeps a name from _since until its next rename (the previous row in
+    # descending order).
+    held = previous_value(held.withColumn("_desc", -F.col("_since")), "_holder", ["_desc"],
+                          "_since", "_until").drop("_desc")
     clash = (
         checked.where(F.col("_pre").isNull()).select("seq", "target_id", "_title")
         .join(held, "_title")
@@ -104,11 +105,12 @@ def judge_product_updates(t: Tables, parsed: DataFrame) -> DataFrame:
     )
     judged = checked.join(clash, "seq", "left").withColumn(
         "reason", F.coalesce(F.col("_pre"), F.when(F.col("_clash"), F.lit(NAME_TAKEN))))
-    accepted_order = Window.partitionBy("target_id").orderBy("seq")
-    accepted = judged.where(F.col("reason").isNull()).withColumn(
-        "old_price", F.coalesce(
-            F.lag(F.col("product.unit_price").cast("decimal(10,2)")).over(accepted_order),
-            F.col("_stored_price")))
+    accepted = previous_value(
+        judged.where(F.col("reason").isNull())
+        .withColumn("_price", F.col("product.unit_price").cast("decimal(10,2)")),
+        "target_id", ["seq"], "_price", "_previous_price")
+    accepted = accepted.withColumn(
+        "old_price", F.coalesce(F.col("_previous_price"), F.col("_stored_price")))
     return judged.join(accepted.select("seq", "old_price"), "seq", "left").withColumn(
         "new_price", F.when(F.col("reason").isNull(),
                             F.col("product.unit_price").cast("decimal(10,2)")))
@@ -211,9 +213,11 @@ def judge_ingredient_writes(t: Tables, parsed: DataFrame) -> DataFrame:
         "inventory_id", F.when(F.col("reason").isNull(),
                                F.coalesce(F.col("_created_id"), F.col("target_id"))))
     stock = F.col("ingredient.stock").cast("decimal(12,4)")
-    earlier = Window.partitionBy("inventory_id").orderBy("seq")
-    accepted = keyed.where(F.col("reason").isNull()).withColumn(
-        "_before", F.coalesce(F.lag(stock).over(earlier),
+    accepted = previous_value(
+        keyed.where(F.col("reason").isNull()).withColumn("_stock", stock),
+        "inventory_id", ["seq"], "_stock", "_previous_stock")
+    accepted = accepted.withColumn(
+        "_before", F.coalesce(F.col("_previous_stock"),
                               F.when(F.col("is_update"), F.col("_stored_qty")),
                               F.lit(0).cast("decimal(12,4)")))
     change = (stock - F.col("_before")).cast("decimal(12,4)")
