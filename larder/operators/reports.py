@@ -226,6 +226,8 @@ def search(t: Tables, q: str, scopes: str | None = None, min_price: str | None =
     hits = spark.createDataFrame([], schema)
     for part in parts:
         hits = hits.unionByName(part)
+    # Materialise the hits once: the total is counted from them and every row carries it.
+    hits = hits.checkpoint(eager=True)
     total = hits.count()
     return hits.withColumn("total_matches", F.lit(total).cast("bigint"))
 
