@@ -77,3 +77,11 @@ def forecast_ingredient_demand(spark: SparkSession, root: str) -> DataFrame:
 def customer_segments(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     return insights.customer_segments(t, data_clock(t))
+
+
+def stock_valuation(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.stock_valuation(tables(spark, root))
+
+
+def category_margin_by_month(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.category_margin_by_month(tables(spark, root))

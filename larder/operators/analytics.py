@@ -221,3 +221,50 @@ def reorder_alerts(t: Tables, now: dt.datetime, days: int = 7) -> DataFrame:
                 (F.col("available_quantity").cast("double") / F.col("daily_use"))
                 .alias("days_left"))
     )
+
+
+def stock_valuation(t: Tables) -> DataFrame:
+    """Ledger balance and its value at unit cost per existing ingredient at each month end.
+
+    One row per ingredient and month in which it moved: month_end (last day of the month),
+    balance (all ledger rows up to the end of that month), unit_cost, value = balance x cost.
+    The running balance runs over monthly totals, bounded by the number of months.
+    """
+    monthly = t.moves().groupBy(
+        "inventory_id", F.trunc(F.to_date("occurred_at"), "month").alias("_month")
+    ).agg(F.sum("change_amount").alias("_net"))
+    running = Window.partitionBy("inventory_id").orderBy("_month").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    balance = F.sum("_net").over(running).cast("decimal(24,4)")
+    return (
+        monthly.select("inventory_id", "_month", balance.alias("balance"))
+        .join(t.ingredients.select("inventory_id", F.col("price").alias("unit_cost")),
+              "inventory_id")
+        .select("inventory_id", F.last_day("_month").alias("month_end"), "balance", "unit_cost",
+                (F.col("balance") * F.col("unit_cost")).cast("decimal(28,6)").alias("value"))
+    )
+
+
+def category_margin_by_month(t: Tables) -> DataFrame:
+    """Revenue, ingredient cost at today's unit costs, and margin per category and month.
+
+    Lines count once per order_item_id; lines of deleted or unknown products are skipped.
+    cost = line quantity x the product's recipe cost per portion (existing ingredients).
+    """
+    portion = t.recipe_lines.join(
+        t.ingredients.select("inventory_id", F.col("price").alias("_unit")), "inventory_id"
+    ).groupBy("menu_item_id").agg(F.sum(F.col("quantity") * F.col("_unit")).alias("_portion"))
+    per_product = t.lines().where(F.col("menu_item_id").isNotNull()).groupBy(
+        "menu_item_id", F.trunc(F.to_date("created_at"), "month").alias("month_start")
+    ).agg(F.sum("quantity").alias("_qty"),
+          F.sum(F.col("quantity") * F.col("price")).alias("_revenue"))
+    products = t.menu_items.select("menu_item_id", category_key().alias("category_key")) \
+        .join(portion, "menu_item_id", "left")
+    joined = per_product.join(products, "menu_item_id")
+    # Narrow operands keep the product exact (decimal(37,8)) instead of losing scale.
+    cost = (F.col("_qty").cast("decimal(18,3)")
+            * F.coalesce(F.col("_portion"), F.lit(0)).cast("decimal(18,5)"))
+    return joined.groupBy("category_key", "month_start").agg(
+        F.sum("_revenue").cast("decimal(28,5)").alias("revenue"),
+        F.sum(cost).cast("decimal(30,8)").alias("cost"),
+    ).withColumn("margin", (F.col("revenue") - F.col("cost")).cast("decimal(30,8)"))

@@ -7,7 +7,7 @@ from larder.jobs.reference import reference_sql
 from tests import brute
 from tests.compare import assert_same_rows, duck_rows
 
-EXACT = ["ingredient_usage_by_day", "daily_stock_levels", "order_lifecycle", "customer_summary",
+EXACT = ["stock_valuation", "category_margin_by_month", "ingredient_usage_by_day", "daily_stock_levels", "order_lifecycle", "customer_summary",
          "duplicate_customers", "customer_cohorts", "category_sales", "orders_by_hour_of_week",
          "menu_item_costs", "line_price_asof", "reorder_alerts"]
 
