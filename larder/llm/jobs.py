@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.llm import lines, mixing, outliers, pages, secrets, tokens
+from larder.llm import decontaminate, jaccard, lines, mixing, outliers, pages, secrets, tokens
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -43,3 +43,14 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every web page."""
     return pages.extract_text(_table(spark, folder, "pages"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    return jaccard.near_duplicates(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold passages of the benchmark, with the items found."""
+    return decontaminate.find_benchmark_items(
+        _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -100,7 +100,7 @@ def word_hashes(column: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nd
     last[inner[inner > 0] - 1] = True
     ends = np.flatnonzero(word & last) + 1
     values = (_LOWER_VALUES if lower else _BYTE_VALUES)[data]
-    return segment_hashes(values, starts, ends), np.searchsorted(starts, offsets)
+    return segment_hashes(values, starts, ends), np.searchsorted(starts, offsets).astype(np.int64)
 
 
 def _runs(words: np.ndarray, size: int) -> np.ndarray:
