@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.llm import lines, mixing, outliers
+from larder.llm import decontaminate, jaccard, lines, mixing, outliers
 from larder.llm.storage import written
 
 
@@ -22,6 +22,16 @@ def unrepeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     return lines.drop_repeated_lines(docs)
 
 
+def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Keeps the first document of each group of near-duplicates."""
+    return jaccard.keep_one(docs)
+
+
+def clean_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Drops documents that hold passages of the benchmark."""
+    return decontaminate.drop_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+
+
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeats documents so that sources meet their share of the mix."""
     return mixing.mixed_documents(docs)
@@ -30,6 +40,8 @@ def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 STAGES = [
     ("quality rules", usual_documents),
     ("line dedup", unrepeated_lines),
+    ("near duplicates", distinct_documents),
+    ("benchmark passages", clean_documents),
     ("source mix", source_mix),
 ]
 

@@ -37,10 +37,10 @@ from larder.llm.words import slices, word_hashes
 BLOCK = 1000
 FIT_DOCUMENTS = 20_000
 FIT_WINDOW = 64
-DIMENSIONS = 64
+DIMENSIONS = 128
 OVERSAMPLE = 16
 SHORTEST_WINDOW = 8
-LEAST_COSINE = 0.5
+LEAST_COSINE = 0.6
 SURE_SHARE = 0.8
 REWORDED_SHARE = 0.6
 ANSWER_WORDS = 5
@@ -102,6 +102,9 @@ def latent_words(documents: DataFrame, items: Items, weights: np.ndarray,
                  n_documents: int) -> np.ndarray:
     """Main directions of the documents' weighted passages: one row per word of the vocabulary.
 
+    Directions are scaled to equal strength, so that the words that fill every passage do not make all
+    passages alike.
+
     With X the passages and R random, tasks sum X'XR; the singular vectors of X follow from the
     decomposition of that product (the Nystroem form, which needs one pass).
     """
@@ -145,17 +148,18 @@ def latent_words(documents: DataFrame, items: Items, weights: np.ndarray,
     values, vectors = np.linalg.eigh((core + core.T) / 2)
     good = values > shift
     half = product @ (vectors[:, good] / np.sqrt(values[good]))
-    return np.linalg.svd(half, full_matrices=False)[0][:, :DIMENSIONS]
+    directions, strengths, _ = np.linalg.svd(half, full_matrices=False)
+    return directions[:, :DIMENSIONS] / np.maximum(strengths[:DIMENSIONS], 1e-9)
 
 
-def common_words(item: np.ndarray, region: np.ndarray) -> int:
+def common_words(item: list[int], region: list[int]) -> int:
     """Length of the longest common subsequence; one bit per word of the item."""
     masks: dict[int, int] = {}
-    for i, word in enumerate(item.tolist()):
+    for i, word in enumerate(item):
         masks[word] = masks.get(word, 0) | 1 << i
     full = (1 << len(item)) - 1
     state = full
-    for word in region.tolist():
+    for word in region:
         hit = masks.get(word)
         if hit:
             met = state & hit
@@ -167,47 +171,68 @@ class Searcher:
     """Looks for one block of items in the words of documents."""
 
     def __init__(self, items: Items, latent: np.ndarray):
-        self.items, self.latent = items, latent
+        self.items = items
+        # The last row stands for words outside the vocabulary, whose place is -1.
+        self.latent = np.vstack([latent, np.zeros((1, latent.shape[1]))]).astype(np.float32)
+        self.counts = [dict(zip(*(x.tolist() for x in np.unique(w, return_counts=True))))
+                       for w in items.words]
         self.by_window: dict[int, list[int]] = {}
         for i, words in enumerate(items.words):
             window = max(SHORTEST_WINDOW, 1 << (len(words).bit_length() - 1))
             self.by_window.setdefault(window, []).append(i)
-        self.vectors = {w: self._unit(np.array([latent[items.words[i]].sum(axis=0) for i in own])).T
+        self.vectors = {w: self._unit(np.array([latent[items.words[i]].sum(axis=0) for i in own])
+                                      .astype(np.float32)).T
                         for w, own in self.by_window.items()}
 
     @staticmethod
     def _unit(vectors: np.ndarray) -> np.ndarray:
         return vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-9)
 
+    def _share(self, item: int, region: list[int]) -> float:
+        """The share of the item's words that stand in the region in order, or 0 if too small."""
+        counts, size = self.counts[item], len(self.items.words[item])
+        present = sum(map(counts.__getitem__, counts.keys() & region))
+        if present < REWORDED_SHARE * size:
+            return 0.0
+        share = common_words(self.items.words[item].tolist(), region) / size
+        if share >= SURE_SHARE or (share >= REWORDED_SHARE
+                                   and self.items.answers[item].issubset(region)):
+            return share
+        return 0.0
+
     def hits(self, places: np.ndarray, first: np.ndarray) -> Iterator[tuple[int, int, int, float]]:
         """(row, item, first word, share of the item's words) for each row and item found."""
-        inside = np.flatnonzero(places >= 0)
-        sums = np.zeros((len(inside) + 1, self.latent.shape[1]))
-        np.cumsum(self.latent[places[inside]], axis=0, out=sums[1:])
-        before = np.r_[0, np.cumsum(places >= 0)]
+        if not len(places):
+            return
+        # Texts are padded to whole stretches of the longest kind, so that stretches add up in pairs.
+        longest, stretch = max(self.by_window) // 2, SHORTEST_WINDOW // 2
         length = np.diff(first)
-        for window, own in self.by_window.items():
-            steps = np.maximum(1, -(-(length - window // 2) // (window // 2))) * (length > 0)
-            row = np.repeat(np.arange(len(length)), steps)
-            step = np.arange(len(row)) - np.repeat(np.cumsum(steps) - steps, steps)
-            start = first[row] + step * (window // 2)
-            end = np.minimum(start + window, first[row + 1])
-            known = before[end] - before[start] >= window // 4
-            row, start, end = row[known], start[known], end[known]
-            cosine = self._unit(sums[before[end]] - sums[before[start]]) @ self.vectors[window]
+        padded_length = -(-length // longest) * longest
+        base = np.cumsum(padded_length) - padded_length
+        padded = np.full(int(padded_length.sum()), -1)
+        padded[np.repeat(base - first[:-1], length) + np.arange(len(places))] = places
+        sums = sum(self.latent[padded[k::stretch]] for k in range(stretch))
+        for window, own in sorted(self.by_window.items()):
+            half = window // 2
+            while stretch < half:
+                sums, stretch = sums[0::2] + sums[1::2], 2 * stretch
+            row = np.repeat(np.arange(len(length)), padded_length // half)
+            step = np.arange(len(row)) - base[row] // half
+            pairs = sums.copy()
+            pairs[:-1] += np.where((row[1:] == row[:-1])[:, None], sums[1:], 0)
+            cosine = self._unit(pairs) @ self.vectors[window]
             done = set()
             for at, k in np.argwhere(cosine >= LEAST_COSINE).tolist():
                 r, item = int(row[at]), own[k]
                 if (r, item) in done:
                     continue
-                words = self.items.words[item]
-                low = max(int(first[r]), int(start[at]) - len(words))
-                region = places[low:min(int(first[r + 1]), int(end[at]) + len(words))]
-                share = common_words(words, region) / len(words)
-                if share >= SURE_SHARE or (share >= REWORDED_SHARE and
-                                           self.items.answers[item] <= set(region.tolist())):
+                start, size = int(first[r] + step[at] * half), len(self.items.words[item])
+                region = places[max(int(first[r]), start - size):
+                                min(int(first[r + 1]), start + window + size)].tolist()
+                share = self._share(item, region)
+                if share:
                     done.add((r, item))
-                    yield r, item, int(start[at] - first[r]), share
+                    yield r, item, start - int(first[r]), share
 
 
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.llm import decontaminate, jaccard, lines, mixing, outliers, pages, secrets, tokens
+from larder.llm import decontaminate, jaccard, lines, mixing, outliers, pages, secrets, substrings, tokens
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +54,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold passages of the benchmark, with the items found."""
     return decontaminate.find_benchmark_items(
         _table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What every document loses when strings that stand earlier are removed."""
+    return substrings.remove_repeats(_table(spark, folder, "documents")).drop("kept")

@@ -70,12 +70,17 @@ def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.Record
             start = end
 
 
-def segment_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """The hash of each run ``values[start:end]`` of byte values."""
-    size = max(SLICE_BYTES + 1, 1 << int(len(values)).bit_length())
-    power, inverse = _powers(size)
-    sums = np.zeros(len(values) + 1, dtype=np.uint64)
-    np.cumsum(values * power[:len(values)], out=sums[1:])
+def byte_sums(data: np.ndarray, values: np.ndarray = _BYTE_VALUES) -> np.ndarray:
+    """Running sums from which ``span_hashes`` takes the hash of any stretch of bytes."""
+    power, _ = _powers(max(SLICE_BYTES + 1, 1 << int(len(data)).bit_length()))
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(values[data] * power[:len(data)], out=sums[1:])
+    return sums
+
+
+def span_hashes(sums: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """The hash of each stretch of bytes from ``starts`` to ``ends``."""
+    _, inverse = _powers(max(SLICE_BYTES + 1, 1 << int(len(sums) - 1).bit_length()))
     return mix((sums[ends] - sums[starts]) * inverse[starts])
 
 
@@ -99,8 +104,8 @@ def word_hashes(column: pa.Array, lower: bool = True) -> tuple[np.ndarray, np.nd
     np.logical_not(word[1:], out=last[:-1])
     last[inner[inner > 0] - 1] = True
     ends = np.flatnonzero(word & last) + 1
-    values = (_LOWER_VALUES if lower else _BYTE_VALUES)[data]
-    return segment_hashes(values, starts, ends), np.searchsorted(starts, offsets).astype(np.int64)
+    sums = byte_sums(data, _LOWER_VALUES if lower else _BYTE_VALUES)
+    return span_hashes(sums, starts, ends), np.searchsorted(starts, offsets).astype(np.int64)
 
 
 def _runs(words: np.ndarray, size: int) -> np.ndarray:
