@@ -4,7 +4,7 @@ Latent semantic retrieval proposes candidates, and word order decides:
 
 1. Passages are weighted by TF-IDF over the words of the benchmark. Document frequencies come from all
    documents.
-2. A randomised singular value decomposition finds the main directions of the passages. Tasks multiply
+2. A randomised singular value decomposition finds the main directions of the passages and items. Tasks multiply
    their passages with a random matrix; the sums, one row per word, give the directions. They are
    fitted on ``FIT_DOCUMENTS`` documents, chosen by hash, and used for all.
 3. Every document is read in overlapping windows, as long as the items they are compared with. Windows
@@ -38,6 +38,8 @@ BLOCK = 1000
 FIT_DOCUMENTS = 20_000
 FIT_WINDOW = 64
 DIMENSIONS = 128
+# A smaller vocabulary is not reduced: its few words are directions of their own.
+LEAST_REDUCED = 512
 OVERSAMPLE = 16
 SHORTEST_WINDOW = 8
 LEAST_COSINE = 0.6
@@ -63,7 +65,7 @@ class Items:
 def read_items(rows: list) -> Items:
     """Items from rows with ``item_id, text`` and perhaps ``answer``."""
     rows = [r for r in rows if (r["text"] or "").strip()]
-    hashes, first = word_hashes(pa.array([r["text"] for r in rows], pa.string()))
+    hashes, first = word_hashes(pa.array([r["text"].lower() for r in rows], pa.string()))
     answers, first_answer = word_hashes(pa.array(
         [(r["answer"] if "answer" in r else None) for r in rows], pa.string()))
     items = Items([r["item_id"] for r in rows], [], [], np.unique(hashes))
@@ -91,8 +93,8 @@ def document_frequencies(documents: DataFrame, items: Items) -> np.ndarray:
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(size)), pa.array(total)], names=["word", "n"])
 
-    found = documents.select("text").mapInArrow(counted, "word bigint, n bigint").groupBy(
-        "word").agg(F.sum("n").alias("n")).toPandas()
+    found = documents.select(F.lower("text").alias("text")).mapInArrow(
+        counted, "word bigint, n bigint").groupBy("word").agg(F.sum("n").alias("n")).toPandas()
     out = np.zeros(len(items.vocabulary))
     out[found["word"]] = found["n"]
     return out
@@ -108,7 +110,9 @@ def latent_words(documents: DataFrame, items: Items, weights: np.ndarray,
     With X the passages and R random, tasks sum X'XR; the singular vectors of X follow from the
     decomposition of that product (the Nystroem form, which needs one pass).
     """
-    size, width = len(weights), min(DIMENSIONS + OVERSAMPLE, len(weights))
+    if len(weights) < LEAST_REDUCED:
+        return np.eye(len(weights))
+    size, width = len(weights), DIMENSIONS + OVERSAMPLE
     random = np.random.RandomState(11).standard_normal((size, width))
     shared = documents.sparkSession.sparkContext.broadcast((items, weights, random))
 
@@ -137,11 +141,15 @@ def latent_words(documents: DataFrame, items: Items, weights: np.ndarray,
 
     every = max(1, n_documents // FIT_DOCUMENTS)
     columns = [f"y{k}" for k in range(width)]
-    sums = (documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0).select("text")
+    sums = (documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
+            .select(F.lower("text").alias("text"))
             .mapInArrow(multiplied, "word bigint, " + ", ".join(f"{c} double" for c in columns))
             .groupBy("word").agg(*[F.sum(c).alias(c) for c in columns]).toPandas())
     product = np.zeros((size, width))
     product[sums["word"]] = sums[columns]
+    for words in items.words:
+        scaled = weights[words][:, None]
+        np.add.at(product, words, scaled * (scaled * random[words]).sum(axis=0))
     shift = 1e-9 * max(np.linalg.norm(product), 1.0)
     product += shift * random
     core = random.T @ product
@@ -149,7 +157,7 @@ def latent_words(documents: DataFrame, items: Items, weights: np.ndarray,
     good = values > shift
     half = product @ (vectors[:, good] / np.sqrt(values[good]))
     directions, strengths, _ = np.linalg.svd(half, full_matrices=False)
-    return directions[:, :DIMENSIONS] / np.maximum(strengths[:DIMENSIONS], 1e-9)
+    return directions[:, :DIMENSIONS] / np.maximum(strengths[:DIMENSIONS], 0.01 * strengths[0])
 
 
 def common_words(item: list[int], region: list[int]) -> int:
@@ -269,7 +277,8 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
 
         item_type = pa.array(items.ids).type
         found = found.unionByName(written(
-            documents.select("doc_id", "text").mapInArrow(search, schema), "benchmark-hits"))
+            documents.select("doc_id", F.lower("text").alias("text")).mapInArrow(search, schema),
+            "benchmark-hits"))
     return found.groupBy("doc_id", "item_id").agg(
         F.max("share").alias("share"), F.min("near_word").alias("near_word"))
 

@@ -9,9 +9,9 @@ finds all pairs within distance 0.2 without comparing all pairs:
    pivots (and one more): any partner meets it in one of them.
 2. In each region one document is the centre, and all others are compared with it. Those within the
    radius are linked, directly to the centre.
-3. What the centres did not join is divided again: by the triangle inequality, two documents within the
-   radius differ by at most the radius in their distance from the centre. Only documents of one region
-   that lie in a common window and are not yet connected are compared with each other.
+3. Regions whose documents are not all connected are joined again, with other centres. Copies that lie
+   outside the radius of one centre mostly lie within that of another, so a region shrinks quickly.
+4. In what remains, documents of one region that are not connected are compared with each other.
 
 Comparisons start with bounds: sizes, then a histogram of each set, whose difference can only be smaller
 than that of the sets. Whole sets are compared for the pairs that remain, so the result is exact.
@@ -46,6 +46,8 @@ BINS = 128
 # The list only steers the order of pivots, and so the work, never the result.
 FREQUENT_IN_BATCH = 8
 MOST_FREQUENT = 100_000
+# Times that every region tries another centre against what is not connected yet.
+FURTHER_CENTRES = 2
 
 
 def frequent_shingles(documents: DataFrame) -> np.ndarray:
@@ -178,6 +180,31 @@ def _links(pairs: DataFrame, described: DataFrame, documents: DataFrame) -> Data
     return written(close.where("same").select("u", "v").unionByName(compared), "links")
 
 
+def _unconnected(members: DataFrame, found: DataFrame) -> DataFrame:
+    """Members ``pivot, doc, n, component`` of the regions that hold several components."""
+    labelled = members.join(found.withColumnRenamed("node", "doc"), "doc", "left").select(
+        "pivot", "doc", "n", F.coalesce("component", "doc").alias("component"))
+    several = labelled.groupBy("pivot").agg(
+        F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
+    return written(labelled.join(several.select("pivot"), "pivot"), "open-regions")
+
+
+def _pairs(members: DataFrame, others: DataFrame) -> DataFrame:
+    """Pairs ``u, v`` of one region, of different components and of sizes that allow a link."""
+    right = others.select("pivot", F.col("doc").alias("other"), F.col("n").alias("n_other"),
+                          F.col("component").alias("component_other"))
+    return members.join(right, "pivot").where(
+        "component != component_other and "
+        f"100 * least(n, n_other) >= {PERCENT} * greatest(n, n_other)").select(
+        F.greatest("doc", "other").alias("u"), F.least("doc", "other").alias("v")).distinct()
+
+
+def _connect(found: DataFrame, links: DataFrame) -> DataFrame:
+    """The components after further links."""
+    known = found.select(F.col("node").alias("u"), F.col("component").alias("v"))
+    return connected_components(known.unionByName(links))
+
+
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the least doc_id that links lead to, itself included."""
     described = written(_described(documents, frequent_shingles(documents)), "shingle-facts")
@@ -186,23 +213,18 @@ def near_duplicates(documents: DataFrame) -> DataFrame:
         regions.where("top is not null").select(F.col("centre").alias("u"), F.col("top").alias("v"))
     ).where("u != v").distinct()
     links = _links(centred, described, documents)
-    joined = written(connected_components(links), "first-components")
-
-    size = described.groupBy("doc_id").agg(F.max("n_shingles").alias("n"))
-    members = regions.select("pivot", "doc").distinct().join(
-        joined.withColumnRenamed("node", "doc"), "doc", "left").join(
-        size.withColumnRenamed("doc_id", "doc"), "doc").select(
-        "pivot", "doc", "n", F.coalesce("component", "doc").alias("component"))
-    open_regions = members.groupBy("pivot").agg(
-        F.min("component").alias("a"), F.max("component").alias("b")).where("a < b").select("pivot")
-    members = written(members.join(open_regions, "pivot"), "open-regions")
-    other = members.select("pivot", F.col("doc").alias("v"), F.col("n").alias("n_v"),
-                           F.col("component").alias("component_v"))
-    rest = members.withColumnRenamed("doc", "u").join(other, "pivot").where(
-        f"u > v and component != component_v and "
-        f"100 * least(n, n_v) >= {PERCENT} * greatest(n, n_v)").select("u", "v").distinct()
-    more = _links(rest.join(centred, ["u", "v"], "left_anti"), described, documents)
-    found = written(connected_components(links.unionByName(more)), "components")
+    found = connected_components(links)
+
+    size = described.groupBy(F.col("doc_id").alias("doc")).agg(F.max("n_shingles").alias("n"))
+    members = written(regions.select("pivot", "doc").distinct().join(size, "doc"), "members")
+    for seed in range(FURTHER_CENTRES):
+        open_members = _unconnected(members, found)
+        centres = open_members.groupBy("pivot").agg(
+            F.min_by(F.struct("doc", "n", "component"), F.xxhash64(F.lit(seed), "pivot", "doc")).alias("c")
+        ).select("pivot", "c.*")
+        found = _connect(found, _links(_pairs(open_members, centres), described, documents))
+    open_members = _unconnected(members, found)
+    found = _connect(found, _links(_pairs(open_members, open_members), described, documents))
     return described.select("doc_id", "n_shingles").join(
         found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
