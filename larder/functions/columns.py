@@ -12,20 +12,21 @@ MONTH_NAMES = ("january", "february", "march", "april", "may", "june", "july",
                "august", "september", "october", "november", "december")
 
 _INTEGER_TEXT = r"^[+-]?[0-9]+$"
+_OUTER_SPACE = r"(?U)^\s+|\s+$"
 
 
 def integer_key(col: Column | str, trim: bool = True) -> Column:
     """Text read as a 64-bit key when it is a base-10 integer (leading zeros allowed), else null."""
     c = F.col(col) if isinstance(col, str) else col
     if trim:
-        c = F.trim(c)
+        c = F.regexp_replace(c, _OUTER_SPACE, "")
     return F.when(c.rlike(_INTEGER_TEXT), c.try_cast("bigint"))
 
 
 def blank(col: Column | str) -> Column:
     """True when text is null or only white space."""
     c = F.col(col) if isinstance(col, str) else col
-    return c.isNull() | (F.trim(c) == "")
+    return c.isNull() | ~c.rlike(r"(?U)\S")
 
 
 def round_half_up(col: Column | str, scale: int, precision: int) -> Column:

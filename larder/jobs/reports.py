@@ -36,9 +36,9 @@ def orders_by_day(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orders_by_month(spark: SparkSession, root: str) -> DataFrame:
-    """Orders per month of the data clock's year minus one, a full year."""
+    """Orders per month of the data clock's year."""
     t = tables(spark, root)
-    return reports.orders_by_month(t, data_clock(t).year - 1)
+    return reports.orders_by_month(t, data_clock(t).year)
 
 
 def search_menu(spark: SparkSession, root: str) -> DataFrame:

@@ -113,6 +113,9 @@ def batch_report(t: Tables, parsed: DataFrame) -> DataFrame:
     stock = stock.select(
         "seq", "inventory_id", "name", "used",
         (F.col("quantity") - F.col("_through")).cast("decimal(14,4)").alias("remaining"))
+    batches = parsed.where(F.col("kind") == "batch").select("seq").distinct()
+    counts = batches.join(counts, "seq", "left").fillna(0, ["total", "confirmed", "declined"])
     return counts.join(stock, "seq", "left").select(
-        "seq", "total", "confirmed", "declined", "revenue", "inventory_id", "name", "used",
+        "seq", "total", "confirmed", "declined",
+        F.coalesce("revenue", F.lit(0)).cast("decimal(12,2)").alias("revenue"), "inventory_id", "name", "used",
         "remaining")

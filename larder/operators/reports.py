@@ -128,9 +128,9 @@ def orders_by_month(t: Tables, year: int) -> DataFrame:
 def _price_bounds(col: str, min_price, max_price):
     cond = F.lit(True)
     if min_price is not None:
-        cond = cond & (F.col(col) >= F.lit(min_price).cast("decimal(12,2)"))
+        cond = cond & (F.col(col) >= F.lit(str(min_price)).cast("decimal(38,10)"))
     if max_price is not None:
-        cond = cond & (F.col(col) <= F.lit(max_price).cast("decimal(12,2)"))
+        cond = cond & (F.col(col) <= F.lit(str(max_price)).cast("decimal(38,10)"))
     return cond
 
 

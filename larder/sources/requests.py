@@ -94,12 +94,29 @@ def _all(array: Column, check) -> Column:
 
 
 def _json_text(v: Column, path: str) -> Column:
-    return F.to_json(F.try_variant_get(v, path, "variant"))
+    """The value's JSON text; null where it is absent or a JSON null."""
+    return F.when(~_absent(v, path), F.to_json(F.try_variant_get(v, path, "variant")))
+
+
+def _fits(v: Column, path: str, kind: str) -> Column:
+    """Whether a number, if given, can be stored in a column of type ``kind``."""
+    return _absent(v, path) | F.try_variant_get(v, path, kind).isNotNull()
+
+
+def whole_json(body: Column) -> Column:
+    """The one JSON value that a text consists of, else null.
+
+    The parser ignores what follows a complete value, so the text is parsed inside an array and
+    inside an object; only a single value fits into both.
+    """
+    in_array = F.try_parse_json(F.concat(F.lit("["), body, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"v":'), body, F.lit("}")))
+    return F.when(in_array.isNotNull(), F.try_variant_get(in_object, "$.v", "variant"))
 
 
 def order_well_typed(v: Column) -> Column:
     def position_ok(p: Column) -> Column:
-        return (_is_object_value(p) & _is_string(p, "$.item_id") & _is_integer(p, "$.count")
+        return (_is_object_value(p) & _is_string(p, "$.item_id") & _is_integer(p, "$.count") & _fits(p, "$.count", "decimal(10,3)")
                 & _is_number(p, "$.unit_price") & _is_object(p, "$.adjustments"))
 
     return (
@@ -136,6 +153,7 @@ def product_well_typed(v: Column) -> Column:
     def component_ok(c: Column) -> Column:
         return (_is_object_value(c) & _is_string(c, "$.component_id")
                 & _is_string(c, "$.component_name") & _is_number(c, "$.required_qty")
+                & _fits(c, "$.required_qty", "decimal(10,3)")
                 & _is_number(c, "$.in_stock"))
 
     def label_ok(x: Column) -> Column:
@@ -146,6 +164,7 @@ def product_well_typed(v: Column) -> Column:
         _is_object_value(v)
         & _is_string(v, "$.product_id") & _is_string(v, "$.title")
         & _is_string(v, "$.details") & _is_number(v, "$.unit_price")
+        & _fits(v, "$.unit_price", "decimal(10,2)")
         & _is_string(v, "$.size_label") & _is_string(v, "$.group")
         & _is_array(v, "$.labels") & _all(_elements(v, "$.labels"), label_ok)
         & _is_object(v, "$.extras")
@@ -173,7 +192,8 @@ def product_value(v: Column) -> Column:
 def ingredient_well_typed(v: Column) -> Column:
     return (_is_object_value(v) & _is_string(v, "$.inventory_id") & _is_string(v, "$.title")
             & _is_number(v, "$.stock") & _is_string(v, "$.measure")
-            & _is_number(v, "$.unit_cost"))
+            & _is_number(v, "$.unit_cost") & _fits(v, "$.stock", "decimal(12,4)")
+            & _fits(v, "$.unit_cost", "decimal(10,2)"))
 
 
 def ingredient_value(v: Column) -> Column:
@@ -197,15 +217,17 @@ def parse_requests(raw: DataFrame) -> DataFrame:
 
     Columns: seq, received_at, route, kind, target_text, target_id, malformed, order,
     purchases, product, ingredient. Only the struct of the row's kind is filled, and only
-    when the body is well formed.
+    when the body is well formed. A number too large for its column makes a body malformed. Of a
+    repeated field the last value counts; the session setting for that is switched on here.
     """
+    raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     kind = route_kind(F.col("route"))
     staged = raw.select(
         "seq", "received_at", "route",
         kind.alias("kind"),
         F.col("target_id").alias("target_text"),
         integer_key("target_id", trim=False).alias("target_id"),
-        F.try_parse_json("body").alias("_v"),
+        whole_json(F.col("body")).alias("_v"),
     )
     v = F.col("_v")
     well_typed = (
