@@ -3,20 +3,20 @@
 Documents are sets of five-word shingles, and one minus their Jaccard similarity is a metric. The join
 finds all pairs within distance 0.2 without comparing all pairs:
 
-1. Single shingles are the first pivots. A document lies in the region of a pivot that it contains; the
-   order of the pivots, rare ones first, breaks ties. Two sets within the radius differ in less than
-   a fifth of either, so it is enough to repeat a document in the regions of the first fifth of its
-   pivots (and one more): any partner meets it in one of them.
-2. In each region one document is the centre, and all others are compared with it. Those within the
-   radius are linked, directly to the centre.
-3. Regions whose documents are not all connected are joined again, with other centres. Copies that lie
-   outside the radius of one centre mostly lie within that of another, so a region shrinks quickly.
-4. In what remains, documents of one region that are not connected are compared with each other.
-
-Comparisons start with bounds: sizes, then a histogram of each set, whose difference can only be smaller
-than that of the sets. Whole sets are compared for the pairs that remain, so the result is exact.
-Regions of pivots that very many documents share are split by document, and their centres meet in a
-further region.
+1. Documents with the same set as an earlier one are linked to it and take no further part.
+2. Sets are cut into parts by ranges of hashes. Two sets within the radius differ in so few shingles that
+   some parts are equal, and these equal parts are the pivots: a document lies in the region of each. By
+   the triangle inequality it is enough to repeat it in the regions of its rarest parts, one more than the
+   difference from a partner can touch. Sets near a power of two in size are cut in two ways, so that they
+   meet larger and smaller partners.
+3. In each region one document is the centre, and all others are compared with it. Those within the
+   radius are linked to it.
+4. Regions whose documents are not all connected are joined again, with another centre, and in what
+   remains, documents of one region that are not connected meet each other.
+
+Pairs must pass bounds first: sizes, then the bins in which only one set has an odd number of shingles, then
+a histogram. None can exceed the difference of the sets. Whole sets are compared for the pairs that remain,
+so the result is exact.
 
 * Null or empty texts, and texts of white space, have no shingles and link with nothing.
 * Texts of fewer than five words are linked by their whole word sequence.
@@ -35,92 +35,117 @@ from pyspark.sql import functions as F
 
 from larder.llm.components import connected_components
 from larder.llm.storage import written
-from larder.llm.words import shingle_sets, slices
+from larder.llm.words import mix, shingle_sets, slices
 
 SHINGLE = 5
 # Similarity of 80 in 100, as parts: sets are linked if 9 * difference <= size + size.
 PERCENT = 80
-PARTS = 64
 BINS = 128
-# Shingles of this many documents in one batch count as frequent; the most frequent are ordered last.
-# The list only steers the order of pivots, and so the work, never the result.
-FREQUENT_IN_BATCH = 8
-MOST_FREQUENT = 100_000
+# Columns of 64 bits each: whether a set has an odd number of shingles in each of 512 bins.
+ODD = [f"odd{k}" for k in range(8)]
 # Times that every region tries another centre against what is not connected yet.
-FURTHER_CENTRES = 2
-
-
-def frequent_shingles(documents: DataFrame) -> np.ndarray:
-    """Sorted hashes of the shingles that most documents share, at most MOST_FREQUENT."""
-    def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            sets = [s for part in slices(iter([batch]), "text")
-                    for s in shingle_sets(part.column("text"), SHINGLE)]
-            values = np.sort(np.concatenate(sets)) if sets else np.zeros(0, np.uint64)
-            starts = np.flatnonzero(np.r_[True, values[1:] != values[:-1]][:len(values)])
-            counts = np.diff(np.r_[starts, len(values)])
-            often = counts >= FREQUENT_IN_BATCH
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(values[starts[often]].view(np.int64)), pa.array(counts[often])],
-                names=["shingle", "n"])
-
-    top = (documents.select("text").mapInArrow(counted, "shingle bigint, n bigint")
-           .groupBy("shingle").agg(F.sum("n").alias("n"))
-           .orderBy(F.desc("n"), "shingle").limit(MOST_FREQUENT).toPandas())
-    return np.sort(top["shingle"].to_numpy(np.int64).view(np.uint64))
-
-
-def _described(documents: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """Per document: set size, two hashes of the set, its histogram, and its pivots."""
+FURTHER_CENTRES = 1
+
+
+def _parts(level: int) -> int:
+    """Into how many parts the sets of 2**level shingles and more are cut.
+
+    Long sets get three shingles to a part at most, so that full parts outnumber any difference
+    within the radius. Short sets vary more and get smaller parts.
+    """
+    if level < 3:
+        return 1 << 16
+    return 2 << level if level < 6 else (2 << level) // 3
+
+
+def _level_parts(shingles: np.ndarray, level: int, difference: int) -> np.ndarray:
+    """Names of the parts that hold shingles; where these are few, negative ones of empty parts too."""
+    parts = np.uint64(_parts(level))
+    part = ((shingles >> np.uint64(32)) * parts) >> np.uint64(32)
+    starts = np.flatnonzero(np.r_[True, part[1:] != part[:-1]])
+    names = (mix(np.add.reduceat(shingles, starts) + np.uint64(level)) >> np.uint64(1)).view(np.int64)
+    if len(names) > difference:
+        return names
+    empty = np.setdiff1d(np.arange(int(parts), dtype=np.int64), part.astype(np.int64))
+    return np.concatenate([names, -1 - level - 64 * empty])
+
+
+def set_parts(shingles: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    """Ways to cut a sorted set into parts, one for partners of its own level, one for smaller ones.
+
+    Each is the largest possible difference from a partner, and the names of the parts. A partner
+    has all parts in common but those that the difference touches.
+    """
+    size = len(shingles)
+    if not size:
+        return []
+    level = size.bit_length() - 1
+    largest_below = (1 << level) - 1
+    ways = [(level, (size + size * 100 // PERCENT) // 9)]
+    if 100 * largest_below >= PERCENT * size:
+        ways.append((level - 1, (size + largest_below) // 9))
+    return [(most, _level_parts(shingles, at, most)) for at, most in ways]
+
+
+def _described(documents: DataFrame) -> DataFrame:
+    """Per document: set size, two hashes of the set, its histogram, and its parts."""
     kind = documents.schema["doc_id"].dataType.simpleString()
-    shared = documents.sparkSession.sparkContext.broadcast(frequent)
+    way = pa.struct([("most", pa.int64()), ("parts", pa.list_(pa.int64()))])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        last = shared.value
         for batch in slices(batches, "text"):
-            sizes, marks, bins, rare, common = [], [], [], [], []
+            sizes, marks, bins, ways, odd = [], [], [], [], []
             for s in shingle_sets(batch.column("text"), SHINGLE):
                 sizes.append(len(s))
                 marks.append(f"{int(s.sum()):016x}{int(np.bitwise_xor.reduce(s)):016x}"
                              if len(s) else None)
                 histogram = np.bincount((s >> np.uint64(57)).astype(np.int64), minlength=BINS)
                 bins.append(np.minimum(histogram, 255).astype(np.uint8).tobytes())
-                needed = len(s) * (100 - PERCENT) // 100 + 1 if len(s) else 0
-                if len(last) and len(s):
-                    at = np.minimum(np.searchsorted(last, s), len(last) - 1)
-                    often = last[at] == s
-                    first = s[~often][:needed]
-                    common.append(s[often][:needed - len(first)].view(np.int64))
-                else:
-                    first = s[:needed]
-                    common.append(s[:0].view(np.int64))
-                rare.append(first.view(np.int64))
+                odd.append(np.packbits(np.bincount((s & np.uint64(511)).astype(np.int64),
+                                                   minlength=512) & 1).view(np.int64))
+                ways.append([{"most": most, "parts": parts} for most, parts in set_parts(s)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(marks, pa.string()),
-                 pa.array(bins, pa.binary()), pa.array(rare, pa.list_(pa.int64())),
-                 pa.array(common, pa.list_(pa.int64()))],
-                names=["doc_id", "n_shingles", "mark", "bins", "rare", "common"])
+                 pa.array(bins, pa.binary()), pa.array(ways, pa.list_(way)),
+                 *(pa.array(column) for column in np.stack(odd, axis=1))],
+                names=["doc_id", "n_shingles", "mark", "bins", "ways", *ODD])
 
     return documents.select("doc_id", "text").mapInArrow(
         describe, f"doc_id {kind}, n_shingles bigint, mark string, bins binary, "
-                  "rare array<bigint>, common array<bigint>")
+                  "ways array<struct<most: bigint, parts: array<bigint>>>, "
+                  + ", ".join(f"{name} bigint" for name in ODD))
+
+
+def _copies(described: DataFrame) -> DataFrame:
+    """``doc_id, mark, first``: documents whose set an earlier document has as well."""
+    marks = described.select("doc_id", "mark")
+    shared = marks.groupBy("mark").agg(
+        F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    return marks.join(shared.drop("last"), "mark").where("doc_id != first").select(
+        "doc_id", "mark", "first")
 
 
 def _regions(described: DataFrame) -> DataFrame:
-    """``pivot, doc, centre, top``: who meets whom, in regions of two documents or more."""
-    zero = F.lit(0).cast("bigint")
-    rows = described.select(F.col("doc_id").alias("doc"), zero.alias("part"),
-                            F.explode("rare").alias("pivot")).unionByName(
-        described.select(F.col("doc_id").alias("doc"),
-                         (F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)) + 1).alias("part"),
-                         F.explode("common").alias("pivot")))
-    region = Window.partitionBy("pivot", "part")
-    met = written(
-        rows.withColumn("centre", F.min("doc").over(region))
-        .withColumn("last", F.max("doc").over(region))
-        .where("part > 0 or centre < last").drop("last"), "regions")
-    tops = met.where("part > 0").groupBy("pivot").agg(F.min("doc").alias("top"))
-    return met.join(tops, "pivot", "left").drop("part")
+    """``pivot, doc, n, centre``: who meets whom, in regions of two documents or more.
+
+    The rarest parts of a set are its pivots: one more than the difference from a partner can touch.
+    Parts that no other set has count among them, but nobody is met there.
+    """
+    ways = described.select("doc_id", "mark", "n_shingles", F.explode("ways").alias("way")).select(
+        F.col("doc_id").alias("doc"), "mark", F.col("n_shingles").alias("n"), "way.*")
+    rows = ways.select("doc", "mark", "n", "most", F.expr("size(filter(parts, p -> p >= 0))").alias("all"),
+                       F.explode("parts").alias("pivot"))
+    shared = written(rows.groupBy("pivot").agg(F.count(F.lit(1)).alias("often")).where("often > 1"),
+                     "shared-parts")
+    rarest = Window.partitionBy("doc", "mark", "most").orderBy(F.expr("pivot < 0"), "often", "pivot")
+    own = Window.partitionBy("doc", "mark", "most")
+    members = written(
+        rows.join(shared, "pivot")
+        .withColumn("place", F.row_number().over(rarest) + F.col("all") - F.count_if(F.col("pivot") >= 0).over(own))
+        .where("place <= most + 1").select("pivot", "doc", "n"), "pivots")
+    centres = members.groupBy("pivot").agg(
+        F.min("doc").alias("centre"), F.max("doc").alias("last")).where("centre < last")
+    return members.join(centres.drop("last"), "pivot")
 
 
 def _close_pairs(pairs: DataFrame, described: DataFrame) -> DataFrame:
@@ -181,22 +206,26 @@ def _links(pairs: DataFrame, described: DataFrame, documents: DataFrame) -> Data
 
 
 def _unconnected(members: DataFrame, found: DataFrame) -> DataFrame:
-    """Members ``pivot, doc, n, component`` of the regions that hold several components."""
-    labelled = members.join(found.withColumnRenamed("node", "doc"), "doc", "left").select(
-        "pivot", "doc", "n", F.coalesce("component", "doc").alias("component"))
+    """Members of the regions that hold several components, with the ``component`` of each."""
+    labelled = members.join(found.withColumnRenamed("node", "doc"), "doc", "left").withColumn(
+        "component", F.coalesce("component", "doc"))
     several = labelled.groupBy("pivot").agg(
         F.min("component").alias("a"), F.max("component").alias("b")).where("a < b")
     return written(labelled.join(several.select("pivot"), "pivot"), "open-regions")
 
 
 def _pairs(members: DataFrame, others: DataFrame) -> DataFrame:
-    """Pairs ``u, v`` of one region, of different components and of sizes that allow a link."""
-    right = others.select("pivot", F.col("doc").alias("other"), F.col("n").alias("n_other"),
-                          F.col("component").alias("component_other"))
+    """Pairs ``u, v`` of one region and different components that may be within the radius.
+
+    Bins in which only one of two sets has an odd number of shingles are at most as many as the
+    shingles in which the sets differ.
+    """
+    right = others.select("pivot", *(F.col(c).alias(f"other_{c}") for c in ["doc", "n", "component", *ODD]))
+    unlike = " + ".join(f"bit_count({name} ^ other_{name})" for name in ODD)
     return members.join(right, "pivot").where(
-        "component != component_other and "
-        f"100 * least(n, n_other) >= {PERCENT} * greatest(n, n_other)").select(
-        F.greatest("doc", "other").alias("u"), F.least("doc", "other").alias("v")).distinct()
+        f"component != other_component and 9 * ({unlike}) <= n + other_n and "
+        f"100 * least(n, other_n) >= {PERCENT} * greatest(n, other_n)").select(
+        F.greatest("doc", "other_doc").alias("u"), F.least("doc", "other_doc").alias("v")).distinct()
 
 
 def _connect(found: DataFrame, links: DataFrame) -> DataFrame:
@@ -207,20 +236,21 @@ def _connect(found: DataFrame, links: DataFrame) -> DataFrame:
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the least doc_id that links lead to, itself included."""
-    described = written(_described(documents, frequent_shingles(documents)), "shingle-facts")
-    regions = written(_regions(described), "region-members")
-    centred = regions.select(F.col("doc").alias("u"), F.col("centre").alias("v")).unionByName(
-        regions.where("top is not null").select(F.col("centre").alias("u"), F.col("top").alias("v"))
-    ).where("u != v").distinct()
-    links = _links(centred, described, documents)
-    found = connected_components(links)
-
-    size = described.groupBy(F.col("doc_id").alias("doc")).agg(F.max("n_shingles").alias("n"))
-    members = written(regions.select("pivot", "doc").distinct().join(size, "doc"), "members")
+    described = written(_described(documents), "shingle-facts")
+    copies = written(_copies(described), "copies")
+    firsts = described.join(copies, ["doc_id", "mark"], "left_anti")
+    members = written(_regions(firsts), "region-members")
+    centred = members.select(F.col("doc").alias("u"), F.col("centre").alias("v")).where(
+        "u != v").distinct()
+    found = connected_components(_links(centred, described, documents).unionByName(
+        copies.select(F.col("doc_id").alias("u"), F.col("first").alias("v"))))
+
+    facts = firsts.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), *ODD)
+    members = written(members.drop("centre").join(facts, ["doc", "n"]), "members")
     for seed in range(FURTHER_CENTRES):
         open_members = _unconnected(members, found)
         centres = open_members.groupBy("pivot").agg(
-            F.min_by(F.struct("doc", "n", "component"), F.xxhash64(F.lit(seed), "pivot", "doc")).alias("c")
+            F.min_by(F.struct("doc", "n", "component", *ODD), F.xxhash64(F.lit(seed), "pivot", "doc")).alias("c")
         ).select("pivot", "c.*")
         found = _connect(found, _links(_pairs(open_members, centres), described, documents))
     open_members = _unconnected(members, found)
