@@ -230,6 +230,8 @@ def _pairs(members: DataFrame, others: DataFrame) -> DataFrame:
 
 def _connect(found: DataFrame, links: DataFrame) -> DataFrame:
     """The components after further links."""
+    if links.isEmpty():
+        return found
     known = found.select(F.col("node").alias("u"), F.col("component").alias("v"))
     return connected_components(known.unionByName(links))
 
