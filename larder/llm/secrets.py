@@ -33,7 +33,7 @@ ASSIGN = re.compile(
     re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,128}(?![A-Za-z0-9+/_-])")
+RANDOM = re.compile(r"(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}(?![A-Za-z0-9+/_-])")
 ACCOUNT = re.compile(
     r"""(?:client|account|access|user|login)(?:[_-]?(?:name|key|id)){0,2}["']?\x20*[:=]\x20*["']?([A-Za-z0-9@._-]{3,})""",
     re.IGNORECASE | re.ASCII)
