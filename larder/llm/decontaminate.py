@@ -5,8 +5,7 @@ Latent semantic retrieval proposes candidates, and word order decides:
 1. Passages are weighted by TF-IDF over the words of the benchmark. Document frequencies come from all
    documents.
 2. A randomised singular value decomposition finds the main directions of the passages and items. Tasks multiply
-   their passages with a random matrix; the sums, one row per word, give the directions. They are
-   fitted on ``FIT_DOCUMENTS`` documents, chosen by hash, and used for all.
+   their passages with a random matrix; the sums over all documents, one row per word, give the directions.
 3. Every document is read in overlapping windows, as long as the items they are compared with. Windows
    whose latent vectors point the way of an item are candidates.
 4. An item is found if a longest common subsequence keeps most of its words in order around the window.
@@ -35,7 +34,6 @@ from larder.llm.storage import written
 from larder.llm.words import slices, word_hashes
 
 BLOCK = 1000
-FIT_DOCUMENTS = 20_000
 FIT_WINDOW = 64
 DIMENSIONS = 128
 # A smaller vocabulary is not reduced: its few words are directions of their own.
@@ -100,8 +98,7 @@ def document_frequencies(documents: DataFrame, items: Items) -> np.ndarray:
     return out
 
 
-def latent_words(documents: DataFrame, items: Items, weights: np.ndarray,
-                 n_documents: int) -> np.ndarray:
+def latent_words(documents: DataFrame, items: Items, weights: np.ndarray) -> np.ndarray:
     """Main directions of the documents' weighted passages: one row per word of the vocabulary.
 
     Directions are scaled to equal strength, so that the words that fill every passage do not make all
@@ -114,7 +111,7 @@ def latent_words(documents: DataFrame, items: Items, weights: np.ndarray,
         return np.eye(len(weights))
     size, width = len(weights), DIMENSIONS + OVERSAMPLE
     random = np.random.RandomState(11).standard_normal((size, width))
-    shared = documents.sparkSession.sparkContext.broadcast((items, weights, random))
+    shared = documents.sparkSession.sparkContext.broadcast((items, weights, weights[:, None] * random))
 
     def multiplied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, weight, directions = shared.value
@@ -129,20 +126,18 @@ def latent_words(documents: DataFrame, items: Items, weights: np.ndarray,
                 continue
             places, passage = places[inside], np.unique(passage[inside], return_inverse=True)[1]
             starts = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
-            scaled = weight[places][:, None]
-            projected = np.add.reduceat(scaled * directions[places], starts, axis=0)[passage]
+            projected = np.add.reduceat(directions[places], starts, axis=0)
             order = np.argsort(places, kind="stable")
             places = places[order]
             starts = np.flatnonzero(np.r_[True, places[1:] != places[:-1]])
-            total[places[starts]] += np.add.reduceat((scaled * projected)[order], starts, axis=0)
+            total[places[starts]] += weight[places[starts]][:, None] * np.add.reduceat(
+                projected[passage[order]], starts, axis=0)
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.arange(size)), *[pa.array(total[:, k]) for k in range(width)]],
             names=["word", *[f"y{k}" for k in range(width)]])
 
-    every = max(1, n_documents // FIT_DOCUMENTS)
     columns = [f"y{k}" for k in range(width)]
-    sums = (documents.where(F.pmod(F.xxhash64("doc_id"), F.lit(every)) == 0)
-            .select(F.lower("text").alias("text"))
+    sums = (documents.select(F.lower("text").alias("text"))
             .mapInArrow(multiplied, "word bigint, " + ", ".join(f"{c} double" for c in columns))
             .groupBy("word").agg(*[F.sum(c).alias(c) for c in columns]).toPandas())
     product = np.zeros((size, width))
@@ -260,7 +255,7 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
         if not items.ids or not n_documents:
             continue
         weights = np.log((1 + n_documents) / (1 + document_frequencies(documents, items)))
-        latent = weights[:, None] * latent_words(documents, items, weights, n_documents)
+        latent = weights[:, None] * latent_words(documents, items, weights)
         shared = spark.sparkContext.broadcast((items, latent))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
