@@ -116,14 +116,20 @@ def mixed_documents(documents: DataFrame, seed: int = 17, max_epochs: float = MA
 
     All columns of ``documents`` stay; the number is in ``repetition``. A document that is taken
     in part is repeated once more if at least half of it is due, and never cut. Documents are
-    told apart by doc_id; rows that repeat a doc_id get the most repetitions of any of them.
+    told apart by doc_id, source and size, in which null equals null; rows that are equal in all three
+    get the most repetitions of any of them.
     """
-    plan = mixing_plan(documents, seed, max_epochs, weights).groupBy("doc_id").agg(
+    keys = ["doc_id", "source", "size"]
+    plan = mixing_plan(documents, seed, max_epochs, weights).groupBy(keys).agg(
         F.max(F.col("repeats") + F.when(2 * F.col("part") >= F.greatest("size", F.lit(1)), 1)
               .otherwise(0)).alias("times"))
     number = free_name(documents.columns, "repetition")
     times = free_name(documents.columns, "times")
-    plan = plan.where("times > 0").withColumnRenamed("times", times)
-    return documents.join(plan, "doc_id").select(
+    own = {k: free_name(documents.columns, f"mix_{k}") for k in keys}
+    plan = plan.where("times > 0").withColumnsRenamed({**own, "times": times})
+    return documents.join(
+        plan, documents["doc_id"].eqNullSafe(plan[own["doc_id"]])
+        & documents["source"].eqNullSafe(plan[own["source"]])
+        & (word_count(documents["text"]) == plan[own["size"]])).select(
         *[documents[c] for c in documents.columns],
         F.explode(F.sequence(F.lit(1).cast("bigint"), F.col(times))).alias(number))
