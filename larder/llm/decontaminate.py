@@ -254,7 +254,8 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame) -> DataFram
         items = read_items([r.asDict() for r in rows])
         if not items.ids or not n_documents:
             continue
-        weights = np.log((1 + n_documents) / (1 + document_frequencies(documents, items)))
+        # Above zero also for words that stand in every document.
+        weights = np.log((2 + n_documents) / (1 + document_frequencies(documents, items)))
         latent = weights[:, None] * latent_words(documents, items, weights)
         shared = spark.sparkContext.broadcast((items, latent))
 
