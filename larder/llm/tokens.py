@@ -9,6 +9,8 @@ A text is read in chunks, each of which yields a small state map: the text befor
 place, the tokens counted in between, and the text after its last safe place. Maps of neighbouring
 chunks compose associatively, so a very long text is reduced as a tree, in bounded memory.
 
+Sentencepiece models merge across white space, so for them the library reads each text as a whole.
+
 * A null or empty text has 0 tokens. Repeated rows are counted alike.
 * Strings of special tokens inside a text count as the library treats them by default.
 * An empty table gives an empty one; other columns are not read.
@@ -104,11 +106,23 @@ class TokenTransducer:
         return self.count_pieces(whole.head) + (whole.count or 0) + self.count_pieces(whole.tail)
 
 
+class WholeTextCounter:
+    """Counts tokens of whole texts, for tokenizers whose tokens span white space."""
+
+    def __init__(self, encode: Callable[[str], list[int]]):
+        self.encode = encode
+
+    def count(self, text: str) -> int:
+        return len(self.encode(text))
+
+
 @lru_cache(maxsize=1)
-def load_transducer(path: str) -> TokenTransducer:
-    """The transducer for a tokenizer file: ``.json`` (tokenizers) or ``.model`` (sentencepiece)."""
+def load_transducer(path: str) -> TokenTransducer | WholeTextCounter:
+    """The counter for a tokenizer file: ``.json`` (tokenizers) or ``.model`` (sentencepiece)."""
     if path.endswith(".model"):
-        raise ValueError("sentencepiece models merge across white space; use count_whole_texts")
+        from sentencepiece import SentencePieceProcessor
+
+        return WholeTextCounter(SentencePieceProcessor(model_file=path).encode)
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
