@@ -6,7 +6,9 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from larder.llm import decontaminate, jaccard, lines, mixing, outliers, pages, secrets, substrings, tokens
+from larder.llm import (
+    alignment, decontaminate, jaccard, lines, mixing, outliers, pages, secrets, substrings, tokens, warc, whitening,
+)
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -59,3 +61,21 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses when strings that stand earlier are removed."""
     return substrings.remove_repeats(_table(spark, folder, "documents")).drop("kept")
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """What web archives written from the pages hold of each page."""
+    return warc.archived_pages(_table(spark, folder, "pages"))
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings in terms of their first 16 principal components."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))
+
+
+def tokenizer_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """How a byte-level tokenizer and sentence pieces, both in ``TOKENIZER_DIR``, cut every document."""
+    models = os.environ["TOKENIZER_DIR"]
+    return alignment.align_tokenizers(
+        _table(spark, folder, "documents"), os.path.join(models, "byte_bpe_50k.json"),
+        os.path.join(models, "piece_bpe_32k.model"))
