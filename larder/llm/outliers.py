@@ -20,6 +20,8 @@ with a large share of all documents is spread over all tasks.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from larder.llm.storage import written
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+# Up to so many windows, a hash of 47 bits and the window's position fit into one number.
+MOST_PACKED = 1 << 16
 MIN_GROUP = 40
 FIT_STEPS = 5
 # Each estimate is fitted to this share of a group.
@@ -48,34 +52,36 @@ AXES = list(LEAST_SPREAD)
 def repeated_words(tokens: Column, width: int = 3) -> Column:
     """How many words lie in a window of ``width`` words that occurs more than once.
 
-    Window hashes and their positions are packed into one number each, so that one sort
-    brings equal windows together.
+    Windows are sorted by their hash, so that equal ones meet. Hash and position share one number where
+    that leaves enough bits to the hash; for longer texts they are sorted as pairs, which takes more time.
     """
     count = (F.size(tokens) - (width - 1)).cast("bigint")
+    places = F.sequence(F.lit(0).cast("bigint"), count - 1)
     span = F.floor(F.lit(2**63 - 1).cast("decimal(19,0)") / count).cast("bigint")
-    packed = let(span, lambda s: F.transform(
-        F.sequence(F.lit(0).cast("bigint"), count - 1),
-        lambda i: F.pmod(F.xxhash64(*[F.get(tokens, (i + k).cast("int")) for k in range(width)]),
-                         s - 1) * count + i))
+    zero = F.lit(0).cast("bigint")
+
+    def window(at: Column) -> Column:
+        return F.xxhash64(*[F.get(tokens, (at + k).cast("int")) for k in range(width)])
 
-    def covered(ordered: Column) -> Column:
+    def covered(ordered: Column, name: Callable[[Column], Column], place: Callable[[Column], Column]) -> Column:
         def repeats(value: Column, at: Column) -> Column:
-            own = value - value % count
-            before, after = F.get(ordered, at - 1), F.get(ordered, at + 1)
-            return (F.coalesce(own == before - before % count, F.lit(False))
-                    | F.coalesce(own == after - after % count, F.lit(False)))
+            return (F.coalesce(name(value) == name(F.get(ordered, at - 1)), F.lit(False))
+                    | F.coalesce(name(value) == name(F.get(ordered, at + 1)), F.lit(False)))
 
-        starts = F.sort_array(F.transform(F.filter(ordered, repeats), lambda v: v % count))
-        zero = F.lit(0).cast("bigint")
         return F.aggregate(
-            starts, F.struct(zero.alias("end"), zero.alias("total")),
+            F.sort_array(F.transform(F.filter(ordered, repeats), place)),
+            F.struct(zero.alias("end"), zero.alias("total")),
             lambda acc, start: F.struct(
                 (start + width).alias("end"),
                 (acc["total"] + width - F.greatest(zero, acc["end"] - start)).alias("total")),
             lambda acc: acc["total"])
 
-    return F.when(count >= 2, let(F.sort_array(packed), covered)).otherwise(
-        F.lit(0).cast("bigint"))
+    packed = let(span, lambda s: F.transform(places, lambda i: F.pmod(window(i), s - 1) * count + i))
+    pairs = F.transform(places, lambda i: F.struct(window(i).alias("name"), i.alias("place")))
+    return F.when(count < 2, zero).when(
+        count <= MOST_PACKED,
+        let(F.sort_array(packed), lambda x: covered(x, lambda v: v - v % count, lambda v: v % count))).otherwise(
+        let(F.sort_array(pairs), lambda x: covered(x, lambda v: v["name"], lambda v: v["place"])))
 
 
 def word_statistics(text: Column) -> Column:
