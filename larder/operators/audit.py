@@ -51,6 +51,11 @@ FOREIGN_KEYS = (
     ("stock_moves", "inventory_id", "ingredients"),
 )
 
+# Columns whose values no two rows of a table may share.
+UNIQUE = {
+    "patrons": ["email"], "menu_items": ["name"], "order_lines": ["order_id", "menu_item_id"],
+}
+
 VIOLATION_COLUMNS = ("table", "rule", "column", "key")
 
 
@@ -61,8 +66,8 @@ def _violations(df: DataFrame, table: str, rule: str, column: str) -> DataFrame:
     )
 
 
-def _row_rules(t: Tables, table: str) -> DataFrame:
-    df = t.get(table)
+def row_violations(table: str) -> F.Column:
+    """The rules that a row breaks by itself, as an array of structs ``rule, column``."""
     checks = []
     for field in schema_of(table).fields:
         name = field.name
@@ -75,10 +80,13 @@ def _row_rules(t: Tables, table: str) -> DataFrame:
         if (table, name) in LENGTHS:
             checks.append(F.when(F.length(name) > LENGTHS[table, name], F.struct(
                 F.lit("length").alias("rule"), F.lit(name).alias("column"))))
-    found = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+
+
+def _row_rules(t: Tables, table: str) -> DataFrame:
     return (
-        df.select(F.col(KEY_COLUMNS[table]).cast("string").alias("key"),
-                  F.explode(found).alias("v"))
+        t.get(table).select(F.col(KEY_COLUMNS[table]).cast("string").alias("key"),
+                            F.explode(row_violations(table)).alias("v"))
         .select(F.lit(table).alias("table"), "v.rule", "v.column", "key")
     )
 
@@ -108,11 +116,7 @@ def check_constraints(t: Tables) -> DataFrame:
     """One row per distinct (table, rule, column, key) violation of the schema's guarantees."""
     parts = [_row_rules(t, name) for name in DOMAIN_TABLES]
     parts += [_primary_key(t, name) for name in DOMAIN_TABLES]
-    parts += [
-        _unique(t, "patrons", ["email"], "email"),
-        _unique(t, "menu_items", ["name"], "name"),
-        _unique(t, "order_lines", ["order_id", "menu_item_id"], "order_id,menu_item_id"),
-    ]
+    parts += [_unique(t, name, columns, ",".join(columns)) for name, columns in UNIQUE.items()]
     parts += [_foreign_key(t, *fk) for fk in FOREIGN_KEYS]
     return reduce(DataFrame.unionByName, parts).distinct()
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from larder.functions.columns import integer_key, ts_literal
 from larder.functions.ordered import dense_new_keys, previous_value
 from larder.operators.changes import Changes, append, max_key
+from larder.operators.names import judge_renames
 from larder.operators.validation import (
     MALFORMED, NAME_TAKEN, NO_PRODUCT, ingredient_failure, product_failure, size_value,
     validate_new_products,
@@ -74,7 +75,7 @@ def judge_product_updates(t: Tables, parsed: DataFrame) -> DataFrame:
     """``PUT /menu/{id}`` requests with ``reason``, ``old_price`` and ``new_price``.
 
     The name rule compares the title with the names other products hold when the request
-    applies: their stored names, as renamed by earlier updates that pass every other rule.
+    applies: their stored names, as changed by earlier accepted updates.
     """
     rows = parsed.where(F.col("route") == "PUT /menu/{id}").select(
         "seq", "malformed", "product", "target_id")
@@ -85,26 +86,12 @@ def judge_product_updates(t: Tables, parsed: DataFrame) -> DataFrame:
     pre = F.when(F.col("malformed"), F.lit(MALFORMED)).otherwise(F.coalesce(
         F.when(F.col("_exists").isNull(), F.lit(NO_PRODUCT)), F.col("reason_before_name")))
     checked = checked.withColumn("_pre", pre).withColumn("_title", F.col("product.title"))
-    # Names held when a request applies: stored names, and titles set by earlier updates.
-    stored = t.menu_items.select(F.col("menu_item_id").alias("_holder"),
-                                 F.col("name").alias("_title"),
-                                 F.lit(-1).cast("bigint").alias("_since"))
-    renames = checked.where(F.col("_pre").isNull()).select(
-        F.col("target_id").alias("_holder"), "_title", F.col("seq").alias("_since"))
-    held = stored.unionByName(renames)
-    # A holder keeps a name from _since until its next rename (the previous row in
-    # descending order).
-    held = previous_value(held.withColumn("_desc", -F.col("_since")), "_holder", ["_desc"],
-                          "_since", "_until").drop("_desc")
-    clash = (
-        checked.where(F.col("_pre").isNull()).select("seq", "target_id", "_title")
-        .join(held, "_title")
-        .where((F.col("_holder") != F.col("target_id")) & (F.col("_since") < F.col("seq"))
-               & (F.col("_until").isNull() | (F.col("_until") >= F.col("seq"))))
-        .select("seq").distinct().withColumn("_clash", F.lit(True))
-    )
-    judged = checked.join(clash, "seq", "left").withColumn(
-        "reason", F.coalesce(F.col("_pre"), F.when(F.col("_clash"), F.lit(NAME_TAKEN))))
+    taken = judge_renames(
+        t.menu_items.select(F.col("menu_item_id").alias("holder"), F.col("name").alias("title")),
+        checked.where(F.col("_pre").isNull()).select(
+            "seq", F.col("target_id").alias("holder"), F.col("_title").alias("title")))
+    judged = checked.join(taken, "seq", "left").withColumn(
+        "reason", F.coalesce(F.col("_pre"), F.when(F.col("name_taken"), F.lit(NAME_TAKEN))))
     accepted = previous_value(
         judged.where(F.col("reason").isNull())
         .withColumn("_price", F.col("product.unit_price").cast("decimal(10,2)")),
