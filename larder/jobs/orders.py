@@ -39,7 +39,7 @@ def create_orders(spark: SparkSession, root: str) -> DataFrame:
 def update_orders(spark: SparkSession, root: str) -> DataFrame:
     t = tables(spark, root)
     changes = orders.update_orders(t, parsed_requests(spark, root), data_clock(t))
-    write_changes(spark, changes, "update-orders", ("cafe_orders",))
+    write_changes(spark, changes, "update-orders", ("cafe_orders", "order_lines", "reservations"))
     return changes.verdicts
 
 

@@ -17,13 +17,13 @@ from larder.functions.columns import integer_key, round_half_up, ts_literal
 from larder.functions.ordered import dense_new_keys, prefix_sum
 from larder.operators.changes import Changes, append, max_key
 from larder.operators.orders import KEYS, _new_lines, _status_rows, judge_purchases
-from larder.sources.requests import purchase_rows
+from larder.sources.requests import purchase_rows, to_store
 from larder.sources.tables import Tables
 
 
 def judge_batches(t: Tables, parsed: DataFrame) -> DataFrame:
     """Per purchase: seq, purchase_index, reason, amount and the purchase's positions."""
-    purchases = purchase_rows(parsed, ("POST /orders/batch",))
+    purchases = purchase_rows(to_store(parsed), ("POST /orders/batch",))
     return judge_purchases(t, purchases)
 
 

@@ -19,6 +19,7 @@ from larder.operators.validation import (
     MALFORMED, NAME_TAKEN, NO_PRODUCT, ingredient_failure, product_failure, size_value,
     validate_new_products,
 )
+from larder.sources.requests import to_store
 from larder.sources.tables import Tables
 
 INGREDIENT_NOT_FOUND = "inventory item not found"
@@ -57,7 +58,7 @@ def _recipe_rows(t: Tables, products: DataFrame, key: str) -> DataFrame:
 
 def create_menu_items(t: Tables, parsed: DataFrame) -> Changes:
     """Validate ``POST /menu`` requests and append accepted products with their recipes."""
-    judged = validate_new_products(t, parsed)
+    judged = validate_new_products(t, to_store(parsed))
     keyed = dense_new_keys(judged.withColumn("_ok", F.col("reason").isNull()), ["seq"], "_ok",
                            max_key(t.menu_items, "menu_item_id"), "menu_item_id")
     keyed = keyed.checkpoint(eager=True)
@@ -77,7 +78,7 @@ def judge_product_updates(t: Tables, parsed: DataFrame) -> DataFrame:
     The name rule compares the title with the names other products hold when the request
     applies: their stored names, as changed by earlier accepted updates.
     """
-    rows = parsed.where(F.col("route") == "PUT /menu/{id}").select(
+    rows = to_store(parsed).where(F.col("route") == "PUT /menu/{id}").select(
         "seq", "malformed", "product", "target_id")
     products = t.menu_items.select(F.col("menu_item_id").alias("target_id"),
                                    F.col("price").alias("_stored_price"),
@@ -177,7 +178,7 @@ def delete_menu_items(t: Tables, parsed: DataFrame) -> Changes:
 
 def _ingredient_writes(t: Tables, parsed: DataFrame) -> DataFrame:
     """Ingredient create and update requests with ``reason`` and, when accepted, the write."""
-    rows = parsed.where(F.col("route").isin("POST /inventory", "PUT /inventory/{id}")).select(
+    rows = to_store(parsed).where(F.col("route").isin("POST /inventory", "PUT /inventory/{id}")).select(
         "seq", "route", "malformed", "ingredient", "target_id")
     existing = t.ingredients.select(F.col("inventory_id").alias("target_id"),
                                     F.col("quantity").alias("_stored_qty"),

@@ -8,6 +8,7 @@ prune on; ``year(ts) = y`` style predicates could not be pushed to the scan.
 from __future__ import annotations
 
 import datetime as dt
+from decimal import ROUND_CEILING, ROUND_FLOOR, Decimal, InvalidOperation
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -125,12 +126,27 @@ def orders_by_month(t: Tables, year: int) -> DataFrame:
     )
 
 
+# Amounts have two decimals and stay below this bound.
+_LARGEST_AMOUNT = Decimal(10) ** 12
+
+
+def _parse_bound(bound: Decimal | float | str | None) -> Decimal | None:
+    """A bound as an exact number; null if it isn't a finite one. Larger ones than any amount are cut."""
+    try:
+        number = Decimal(str(bound).strip())
+    except InvalidOperation:
+        return None
+    return max(-_LARGEST_AMOUNT, min(_LARGEST_AMOUNT, number)) if number.is_finite() else None
+
+
 def _price_bounds(col: str, min_price, max_price):
+    """Inclusive bounds, moved inwards to the next amount with two decimals."""
     cond = F.lit(True)
-    if min_price is not None:
-        cond = cond & (F.col(col) >= F.lit(str(min_price)).cast("decimal(38,10)"))
-    if max_price is not None:
-        cond = cond & (F.col(col) <= F.lit(str(max_price)).cast("decimal(38,10)"))
+    lowest, highest = _parse_bound(min_price), _parse_bound(max_price)
+    if lowest is not None:
+        cond = cond & (F.col(col) >= F.lit(lowest.quantize(Decimal("0.01"), ROUND_CEILING)))
+    if highest is not None:
+        cond = cond & (F.col(col) <= F.lit(highest.quantize(Decimal("0.01"), ROUND_FLOOR)))
     return cond
 
 
@@ -190,15 +206,6 @@ def search_orders(t: Tables, q: str, min_price=None, max_price=None) -> DataFram
     )
 
 
-def _parse_bound(text):
-    if text is None:
-        return None
-    try:
-        return float(text)
-    except (TypeError, ValueError):
-        return None
-
-
 def search(t: Tables, q: str, scopes: str | None = None, min_price: str | None = None,
            max_price: str | None = None) -> DataFrame:
     """Menu and order search side by side, with the total number of hits on every row.
@@ -208,16 +215,15 @@ def search(t: Tables, q: str, scopes: str | None = None, min_price: str | None =
     """
     q = _require_text(q)
     wanted = {s.strip() for s in scopes.split(",")} if scopes else {"menu", "orders"}
-    lo, hi = _parse_bound(min_price), _parse_bound(max_price)
     spark = t.menu_items.sparkSession
     parts = []
     if "menu" in wanted:
-        parts.append(search_menu(t, q, lo, hi).select(
+        parts.append(search_menu(t, q, min_price, max_price).select(
             F.lit("menu").alias("kind"), "id", "name", "description",
             F.lit(None).cast("array<string>").alias("items"),
             F.col("price").cast("decimal(10,2)").alias("amount")))
     if "orders" in wanted:
-        parts.append(search_orders(t, q, lo, hi).select(
+        parts.append(search_orders(t, q, min_price, max_price).select(
             F.lit("order").alias("kind"), "id", F.col("customer_name").alias("name"),
             F.lit(None).cast("string").alias("description"), "items",
             F.col("total").cast("decimal(10,2)").alias("amount")))

@@ -116,7 +116,7 @@ def whole_json(body: Column) -> Column:
 
 def order_well_typed(v: Column) -> Column:
     def position_ok(p: Column) -> Column:
-        return (_is_object_value(p) & _is_string(p, "$.item_id") & _is_integer(p, "$.count") & _fits(p, "$.count", "decimal(10,3)")
+        return (_is_object_value(p) & _is_string(p, "$.item_id") & _is_integer(p, "$.count")
                 & _is_number(p, "$.unit_price") & _is_object(p, "$.adjustments"))
 
     return (
@@ -153,7 +153,6 @@ def product_well_typed(v: Column) -> Column:
     def component_ok(c: Column) -> Column:
         return (_is_object_value(c) & _is_string(c, "$.component_id")
                 & _is_string(c, "$.component_name") & _is_number(c, "$.required_qty")
-                & _fits(c, "$.required_qty", "decimal(10,3)")
                 & _is_number(c, "$.in_stock"))
 
     def label_ok(x: Column) -> Column:
@@ -164,7 +163,6 @@ def product_well_typed(v: Column) -> Column:
         _is_object_value(v)
         & _is_string(v, "$.product_id") & _is_string(v, "$.title")
         & _is_string(v, "$.details") & _is_number(v, "$.unit_price")
-        & _fits(v, "$.unit_price", "decimal(10,2)")
         & _is_string(v, "$.size_label") & _is_string(v, "$.group")
         & _is_array(v, "$.labels") & _all(_elements(v, "$.labels"), label_ok)
         & _is_object(v, "$.extras")
@@ -192,8 +190,7 @@ def product_value(v: Column) -> Column:
 def ingredient_well_typed(v: Column) -> Column:
     return (_is_object_value(v) & _is_string(v, "$.inventory_id") & _is_string(v, "$.title")
             & _is_number(v, "$.stock") & _is_string(v, "$.measure")
-            & _is_number(v, "$.unit_cost") & _fits(v, "$.stock", "decimal(12,4)")
-            & _fits(v, "$.unit_cost", "decimal(10,2)"))
+            & _is_number(v, "$.unit_cost"))
 
 
 def ingredient_value(v: Column) -> Column:
@@ -205,6 +202,27 @@ def ingredient_value(v: Column) -> Column:
     )
 
 
+def _storable(v: Column, kind: Column) -> Column:
+    """Whether all numbers of a body fit into the columns that would hold them."""
+    def order_fits(order: Column) -> Column:
+        return _all(_elements(order, "$.positions"), lambda p: _fits(p, "$.count", "decimal(10,3)"))
+
+    return (
+        F.when(kind == "order", order_fits(v))
+        .when(kind == "batch", _all(_elements(v, "$.purchases"), order_fits))
+        .when(kind == "product", _fits(v, "$.unit_price", "decimal(10,2)") & _all(
+            _elements(v, "$.components"), lambda c: _fits(c, "$.required_qty", "decimal(10,3)")))
+        .when(kind == "ingredient", _fits(v, "$.stock", "decimal(12,4)")
+              & _fits(v, "$.unit_cost", "decimal(10,2)"))
+        .otherwise(True)
+    )
+
+
+def to_store(parsed: DataFrame) -> DataFrame:
+    """Requests to be written to tables: those with a number too large for its column are malformed."""
+    return parsed.withColumn("malformed", F.col("malformed") | ~F.col("storable"))
+
+
 def route_kind(route: Column) -> Column:
     expr = F.lit("none")
     for name, kind in reversed(list(ROUTE_KINDS.items())):
@@ -215,9 +233,9 @@ def route_kind(route: Column) -> Column:
 def parse_requests(raw: DataFrame) -> DataFrame:
     """Typed request rows, one per row of ``raw`` (deduplicate by ``seq`` first).
 
-    Columns: seq, received_at, route, kind, target_text, target_id, malformed, order,
+    Columns: seq, received_at, route, kind, target_text, target_id, malformed, storable, order,
     purchases, product, ingredient. Only the struct of the row's kind is filled, and only
-    when the body is well formed. A number too large for its column makes a body malformed. Of a
+    when the body is well formed. ``storable`` is false if a number is too large for its column. Of a
     repeated field the last value counts; the session setting for that is switched on here.
     """
     raw.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -248,6 +266,7 @@ def parse_requests(raw: DataFrame) -> DataFrame:
     purchases = F.transform(_elements(v, "$.purchases"), order_value)
     return flagged.select(
         "seq", "received_at", "route", "kind", "target_text", "target_id", "malformed",
+        F.coalesce(_storable(v, F.col("kind")), F.lit(True)).alias("storable"),
         only("order", order_value(v), ORDER_TYPE).alias("order"),
         only("batch", F.coalesce(purchases, F.array().cast(f"array<{ORDER_TYPE}>")),
              f"array<{ORDER_TYPE}>").alias("purchases"),

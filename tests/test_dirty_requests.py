@@ -1,17 +1,21 @@
 """Single dirty requests, made up for the test, must neither stop a job nor slip through."""
 
 import datetime as dt
+from decimal import ROUND_HALF_UP
 
 import pytest
+from pyspark.sql import functions as F
 
+from larder.jobs import orders as order_jobs
 from larder.operators.batch import batch_report
-from larder.operators.reports import search_menu
+from larder.operators.orders import create_orders
+from larder.operators.reports import search, search_menu
 from larder.operators.stock import price_purchases
 from larder.operators.validation import validate_inventory, validate_orders
 from larder.sources.requests import parse_requests, purchase_rows
 from larder.sources.tables import load_tables
 
-ORDER = '{"customer_id": "1", "positions": [{"item_id": "7", "count": %s}]}'
+ORDER = '{"customer_id": "1", "status": "open", "positions": [{"item_id": "7", "count": %s}]}'
 
 
 @pytest.fixture(scope="module")
@@ -27,8 +31,8 @@ def parse(spark):
 def test_only_whole_objects_are_well_formed(parse):
     found = parse("POST /orders", ORDER % 1, ORDER % 1 + " trailing", "1, 2", "[1]", None,
                   '{"customer_id": "1", "customer_id": "2", "positions": []}',
-                  ORDER % 10**12).orderBy("seq").collect()
-    assert [r.malformed for r in found] == [False, True, True, True, True, False, True]
+                  ORDER % 10**12, ORDER % '"1"').orderBy("seq").collect()
+    assert [r.malformed for r in found] == [False, True, True, True, True, False, False, True]
     assert found[5].order.customer_id == "2"
 
 
@@ -46,10 +50,18 @@ def test_tabs_are_blank(spark, small_dir, parse):
         "POST /inventory", '{"title": "\\t", "stock": 1, "measure": "kg", "unit_cost": 1}')).first().reason
 
 
-def test_a_total_too_large_is_rejected_alone(spark, small_dir, parse):
-    priced = price_purchases(load_tables(spark, small_dir), purchase_rows(
-        parse("POST /orders", ORDER % 9_999_999, ORDER % 1))).orderBy("seq").collect()
-    assert priced[1].amount is not None and len(priced) == 2
+def test_a_large_total_is_priced_but_not_stored(spark, small_dir, parse):
+    t = load_tables(spark, small_dir)
+    price = t.menu_items.where("menu_item_id = 7").first().price
+    requests = parse("POST /orders", ORDER % 9_999_999, ORDER % 1, ORDER % 10**12)
+    priced = price_purchases(t, purchase_rows(requests)).orderBy("seq").collect()
+    assert [r.price_reason for r in priced] == [None] * 3
+    assert priced[0].amount == (9_999_999 * price).quantize(1, rounding=ROUND_HALF_UP) and priced[2].amount is None
+    # Without recipes nothing limits the count.
+    free = t.with_tables(recipe_lines=t.recipe_lines.limit(0), menu_items=t.menu_items.withColumn(
+        "price", F.lit(500).cast("decimal(10,2)")))
+    stored = create_orders(free, requests, dt.datetime(2025, 1, 1)).verdicts.orderBy("seq").collect()
+    assert [r.reason for r in stored] == ["malformed", None, "malformed"]
 
 
 def test_an_empty_batch_has_a_row(spark, small_dir, parse):
@@ -61,4 +73,26 @@ def test_price_bounds_are_not_rounded(spark, small_dir):
     t = load_tables(spark, small_dir)
     price = float(t.menu_items.where("name like '%a%'").first().price)
     assert price not in {float(r.price) for r in search_menu(t, "a", min_price=price + 0.004).collect()}
-    assert search_menu(t, "a", max_price=10.0**12).count() > 0
+    for bound in (10.0**12, "1e30", "inf", "nan", "-inf", "", "1,5"):
+        assert search_menu(t, "a", max_price=bound).count() > 0
+    assert search_menu(t, "a", min_price="1e30").count() == 0
+    assert search(t, "a", "menu", "inf", "nan").count() == search_menu(t, "a").count()
+
+
+def test_updated_orders_lose_their_old_lines(spark, small_dir, monkeypatch):
+    t = load_tables(spark, small_dir)
+    lines_of_open = t.order_lines.join(t.cafe_orders.where("status = 'open'"), "order_id", "left_semi")
+    order = lines_of_open.join(t.reservations, "order_id", "left_semi").first().order_id
+    requests = [(1, dt.datetime(2025, 1, 1), "PUT /orders/{id}", str(order), ORDER % 2)]
+    raw = spark.createDataFrame(
+        requests, "seq bigint, received_at timestamp_ntz, route string, target_id string, body string")
+    monkeypatch.setattr(order_jobs, "parsed_requests", lambda *_: parse_requests(raw).checkpoint())
+    written = []
+    monkeypatch.setattr(order_jobs, "write_changes", lambda *a, write=order_jobs.write_changes: written.append(write(*a)))
+    verdict = order_jobs.update_orders(spark, small_dir).first()
+    assert verdict.reason is None
+    after = {name: spark.read.parquet(f"{written[0]}/snapshot/{name}").where(F.col("order_id") == order)
+             for name in ("order_lines", "reservations")}
+    assert [(r.menu_item_id, r.quantity) for r in after["order_lines"].collect()] == [(7, 2)]
+    recipe = t.recipe_lines.where("menu_item_id = 7").join(t.ingredients, "inventory_id", "left_semi")
+    assert after["reservations"].count() == recipe.count()
