@@ -43,8 +43,9 @@ from larder.llm.words import slices
 
 # A block ends at so many documents, which 16 bits can number, or pieces of text.
 BLOCK_DOCUMENTS = 1 << 16
-BLOCK_PIECES = 600_000
-MAX_PIECES = 400_000
+BLOCK_PIECES = 400_000
+# Different pieces that a task remembers from block to block.
+MAX_PIECES = 120_000
 BATCH_ROWS = 50_000
 # Bits of a token id within a pair.
 ID_BITS = 22
@@ -74,8 +75,8 @@ def byte_characters() -> dict[str, int]:
 
 def _cuts(token_bytes: list[bytes]) -> str:
     """White space that no token has after another character."""
-    return "".join(c for c in " \n\t\r" if not any(
-        re.search(rb"[^\x09-\x0D ]" + c.encode(), t) for t in token_bytes))
+    tokens = [t.decode(errors="replace") for t in token_bytes]
+    return "".join(c for c in " \n\t\r" if not any(re.search(r"\S" + c, t) for t in tokens))
 
 
 def _byte_level(path: str) -> Encoder:

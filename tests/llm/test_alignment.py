@@ -68,6 +68,12 @@ def test_alignment_matches_whole_texts(spark, texts, block, monkeypatch):
     assert sorted(map(tuple, found.collect())) == plain(texts)
 
 
+def test_texts_are_cut_at_words():
+    """Otherwise every text would be encoded as a whole."""
+    cut = alignment.piece_pattern(*map(alignment.load_encoder, (FIRST, SECOND)))
+    assert cut.findall(" tea  for\ntwo ") == [" tea", "  for", "\ntwo", " "]
+
+
 def test_odd_tables(spark):
     assert alignment.align_tokenizers(spark.createDataFrame([], SCHEMA), FIRST, SECOND).count() == 0
     rows = spark.createDataFrame([(None, "a b", 1), (1, "a b", 1), (1, "a b", 1)], SCHEMA)
