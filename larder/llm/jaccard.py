@@ -90,7 +90,7 @@ def set_parts(shingles: np.ndarray) -> list[tuple[int, np.ndarray]]:
 def _described(documents: DataFrame) -> DataFrame:
     """Per document: set size, two hashes of the set, its histogram, and its parts."""
     kind = documents.schema["doc_id"].dataType.simpleString()
-    way = pa.struct([("most", pa.int64()), ("parts", pa.list_(pa.int64()))])
+    way = pa.struct([("most", pa.int64()), ("full", pa.int64()), ("parts", pa.list_(pa.int64()))])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -103,7 +103,8 @@ def _described(documents: DataFrame) -> DataFrame:
                 bins.append(np.minimum(histogram, 255).astype(np.uint8).tobytes())
                 odd.append(np.packbits(np.bincount((s & np.uint64(511)).astype(np.int64),
                                                    minlength=512) & 1).view(np.int64))
-                ways.append([{"most": most, "parts": parts} for most, parts in set_parts(s)])
+                ways.append([{"most": most, "full": int((parts >= 0).sum()), "parts": parts}
+                             for most, parts in set_parts(s)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(marks, pa.string()),
                  pa.array(bins, pa.binary()), pa.array(ways, pa.list_(way)),
@@ -112,7 +113,7 @@ def _described(documents: DataFrame) -> DataFrame:
 
     return documents.select("doc_id", "text").mapInArrow(
         describe, f"doc_id {kind}, n_shingles bigint, mark string, bins binary, "
-                  "ways array<struct<most: bigint, parts: array<bigint>>>, "
+                  "ways array<struct<most: bigint, full: bigint, parts: array<bigint>>>, "
                   + ", ".join(f"{name} bigint" for name in ODD))
 
 
@@ -131,17 +132,18 @@ def _regions(described: DataFrame) -> DataFrame:
     The rarest parts of a set are its pivots: one more than the difference from a partner can touch.
     Parts that no other set has count among them, but nobody is met there.
     """
-    ways = described.select("doc_id", "mark", "n_shingles", F.explode("ways").alias("way")).select(
-        F.col("doc_id").alias("doc"), "mark", F.col("n_shingles").alias("n"), "way.*")
-    rows = ways.select("doc", "mark", "n", "most", F.expr("size(filter(parts, p -> p >= 0))").alias("all"),
-                       F.explode("parts").alias("pivot"))
-    shared = written(rows.groupBy("pivot").agg(F.count(F.lit(1)).alias("often")).where("often > 1"),
-                     "shared-parts")
+    # Rows are many, so each carries a short hash of its set instead of the whole mark.
+    ways = written(described.select(
+        F.col("doc_id").alias("doc"), F.xxhash64("mark").alias("mark"), F.col("n_shingles").alias("n"), "ways"),
+        "set-parts").select("doc", "mark", "n", F.explode("ways").alias("way")).select("doc", "mark", "n", "way.*")
+    shared = written(ways.select(F.explode("parts").alias("pivot")).groupBy("pivot").agg(
+        F.count(F.lit(1)).alias("often")).where("often > 1"), "shared-parts")
+    met = written(ways.select("doc", "mark", "n", "most", "full", F.explode("parts").alias("pivot"))
+                  .join(shared, "pivot"), "met-parts")
     rarest = Window.partitionBy("doc", "mark", "most").orderBy(F.expr("pivot < 0"), "often", "pivot")
     own = Window.partitionBy("doc", "mark", "most")
     members = written(
-        rows.join(shared, "pivot")
-        .withColumn("place", F.row_number().over(rarest) + F.col("all") - F.count_if(F.col("pivot") >= 0).over(own))
+        met.withColumn("place", F.row_number().over(rarest) + F.col("full") - F.count_if(F.col("pivot") >= 0).over(own))
         .where("place <= most + 1").select("pivot", "doc", "n"), "pivots")
     centres = members.groupBy("pivot").agg(
         F.min("doc").alias("centre"), F.max("doc").alias("last")).where("centre < last")
