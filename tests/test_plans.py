@@ -45,3 +45,37 @@ def test_daily_merge_is_idempotent(spark, small_dir):
     assert after_first == after_second
     keys = [r[0] for r in after_first]
     assert len(keys) == len(set(keys))
+
+
+def test_daily_merge_replaces_orders_that_changed_month(spark, capsys):
+    """Made-up orders: one moves out of a month that it had alone, one has no creation time."""
+    import datetime as dt
+    from larder.plans import merge
+    from larder.session import new_output_dir
+    from larder.sources.tables import schema_of
+
+    schema = schema_of("cafe_orders")
+
+    def orders(*rows):
+        return spark.createDataFrame(
+            [tuple({"order_id": key, "created_at": created, "updated_at": updated}.get(f.name) for f in schema)
+             for key, created, updated in rows], schema)
+
+    def at(month, day):
+        return dt.datetime(2025, month, day, 12)
+
+    path = os.path.join(new_output_dir(spark, "merge-test"), "orders")
+    merge.create_curated(orders((1, at(1, 5), at(1, 5)), (2, at(2, 5), at(2, 5)), (3, None, at(2, 6)),
+                                (4, at(3, 1), at(3, 1)), (5, at(4, 1), at(4, 1))), path)
+    day = orders((1, at(3, 2), at(5, 1)), (6, None, at(5, 1)), (7, at(5, 1), at(5, 1)))
+    for _ in range(2):
+        merge.merge_day(spark, day, path, dt.date(2025, 5, 1))
+        table = merge.read_curated(spark, path)
+        assert sorted((r.order_id, r.created_month) for r in table.collect()) == [
+            (1, "2025-03"), (2, "2025-02"), (3, "none"), (4, "2025-03"), (5, "2025-04"), (6, "none"),
+            (7, "2025-05")]
+    increment = merge.with_month(day)
+    merge.rows_kept(table, increment, merge.months_touched(table, increment)).explain("formatted")
+    filters = next(line for line in capsys.readouterr().out.splitlines()
+                   if line.startswith("PartitionFilters") and "created_month" in line)
+    assert "2025-03" in filters and "2025-04" not in filters
