@@ -27,6 +27,7 @@ so the result is exact.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,6 +44,8 @@ PERCENT = 80
 BINS = 128
 # Columns of 64 bits each: whether a set has an odd number of shingles in each of 512 bins.
 ODD = [f"odd{k}" for k in range(8)]
+# Names of parts are settled in so many ranges, one after another: only one range's rows are on disk at a time.
+RANGES = [f"parts{k}" for k in range(4)]
 # Times that every region tries another centre against what is not connected yet.
 FURTHER_CENTRES = 1
 
@@ -88,9 +91,10 @@ def set_parts(shingles: np.ndarray) -> list[tuple[int, np.ndarray]]:
 
 
 def _described(documents: DataFrame) -> DataFrame:
-    """Per document: set size, two hashes of the set, its histogram, and its parts."""
+    """Per document: set size, two hashes of the set, its histogram, and its parts by range of names."""
     kind = documents.schema["doc_id"].dataType.simpleString()
-    way = pa.struct([("most", pa.int64()), ("full", pa.int64()), ("parts", pa.list_(pa.int64()))])
+    way = pa.struct([("most", pa.int64()), ("full", pa.int64()),
+                     *((name, pa.list_(pa.int64())) for name in RANGES)])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -103,7 +107,8 @@ def _described(documents: DataFrame) -> DataFrame:
                 bins.append(np.minimum(histogram, 255).astype(np.uint8).tobytes())
                 odd.append(np.packbits(np.bincount((s & np.uint64(511)).astype(np.int64),
                                                    minlength=512) & 1).view(np.int64))
-                ways.append([{"most": most, "full": int((parts >= 0).sum()), "parts": parts}
+                ways.append([{"most": most, "full": int((parts >= 0).sum()),
+                              **{name: parts[parts % len(RANGES) == k] for k, name in enumerate(RANGES)}}
                              for most, parts in set_parts(s)])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(marks, pa.string()),
@@ -113,7 +118,8 @@ def _described(documents: DataFrame) -> DataFrame:
 
     return documents.select("doc_id", "text").mapInArrow(
         describe, f"doc_id {kind}, n_shingles bigint, mark string, bins binary, "
-                  "ways array<struct<most: bigint, full: bigint, parts: array<bigint>>>, "
+                  "ways array<struct<most: bigint, full: bigint, "
+                  + ", ".join(f"{name}: array<bigint>" for name in RANGES) + ">>, "
                   + ", ".join(f"{name} bigint" for name in ODD))
 
 
@@ -126,6 +132,14 @@ def _copies(described: DataFrame) -> DataFrame:
         "doc_id", "mark", "first")
 
 
+def _met_parts(ways: DataFrame, name: str) -> DataFrame:
+    """The parts of one range that several sets have, with their number ``often``."""
+    shared = written(ways.select(F.explode(name).alias("pivot")).groupBy("pivot").agg(
+        F.count(F.lit(1)).alias("often")).where("often > 1"), "shared-parts")
+    return written(ways.select("doc", "mark", "n", "most", "full", F.explode(name).alias("pivot"))
+                   .join(shared, "pivot"), "met-parts")
+
+
 def _regions(described: DataFrame) -> DataFrame:
     """``pivot, doc, n, centre``: who meets whom, in regions of two documents or more.
 
@@ -134,12 +148,9 @@ def _regions(described: DataFrame) -> DataFrame:
     """
     # Rows are many, so each carries a short hash of its set instead of the whole mark.
     ways = written(described.select(
-        F.col("doc_id").alias("doc"), F.xxhash64("mark").alias("mark"), F.col("n_shingles").alias("n"), "ways"),
-        "set-parts").select("doc", "mark", "n", F.explode("ways").alias("way")).select("doc", "mark", "n", "way.*")
-    shared = written(ways.select(F.explode("parts").alias("pivot")).groupBy("pivot").agg(
-        F.count(F.lit(1)).alias("often")).where("often > 1"), "shared-parts")
-    met = written(ways.select("doc", "mark", "n", "most", "full", F.explode("parts").alias("pivot"))
-                  .join(shared, "pivot"), "met-parts")
+        F.col("doc_id").alias("doc"), F.xxhash64("mark").alias("mark"), F.col("n_shingles").alias("n"),
+        F.inline("ways")), "set-parts")
+    met = reduce(DataFrame.unionByName, [_met_parts(ways, name) for name in RANGES])
     rarest = Window.partitionBy("doc", "mark", "most").orderBy(F.expr("pivot < 0"), "often", "pivot")
     own = Window.partitionBy("doc", "mark", "most")
     members = written(
