@@ -26,6 +26,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +39,9 @@ from larder.llm.words import byte_sums, mix, slices, span_hashes, text_bytes
 LENGTH = 100
 SAMPLE = 32
 PLACE_BITS = 30
+# Samples are settled in so many ranges of their names, one after another, so that only one range is sorted
+# on disk at a time.
+RANGES = 6
 
 
 def _least_places(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -117,18 +121,26 @@ def _compared(documents: DataFrame, runs: DataFrame) -> DataFrame:
         "doc_id", "start", F.lit(1).alias("strings"))
 
 
-def repeated_strings(documents: DataFrame) -> DataFrame:
-    """All strings that also start earlier, as runs ``doc_id, start, strings``."""
-    often = _sampled(documents).groupBy("sample").agg(F.count(F.lit(1)).alias("n")).where(
-        "n > 1").select("sample")
-    runs = written(_sampled(documents).join(often, "sample"), "shared-samples")
-    kinds = written(runs.groupBy("sample", "around").agg(
-        F.min(F.struct("doc_id", "start")).alias("first"), F.first("strings").alias("strings")),
-        "kinds-of-runs")
-    whole = runs.join(kinds.drop("strings"), ["sample", "around"]).where(
+def _settled(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Runs that occur earlier with all their bytes, and first runs that differ around a shared sample."""
+    often = written(runs.groupBy("sample").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("sample"),
+                    "shared-samples")
+    kinds = written(runs.join(often, "sample").groupBy("sample", "around").agg(
+        F.min(F.struct("doc_id", "start")).alias("first"), F.first("strings").alias("strings"),
+        F.count(F.lit(1)).alias("n")), "kinds-of-runs")
+    repeated = kinds.where("n > 1").select("sample", "around", "first")
+    whole = runs.join(repeated, ["sample", "around"]).where(
         F.struct("doc_id", "start") > F.col("first")).select("doc_id", "start", "strings")
-    several = kinds.groupBy("sample").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    several = kinds.groupBy("sample").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     differing = kinds.join(several, "sample").select("first.*", "strings")
+    return written(whole, "repeated-runs"), written(differing, "differing-runs")
+
+
+def repeated_strings(documents: DataFrame) -> DataFrame:
+    """All strings that also start earlier, as runs ``doc_id, start, strings``."""
+    runs = written(_sampled(documents), "runs")
+    settled = [_settled(runs.where(F.pmod("sample", F.lit(RANGES)) == k)) for k in range(RANGES)]
+    whole, differing = (reduce(DataFrame.unionByName, part) for part in zip(*settled))
     return whole.unionByName(_compared(documents, differing))
 
 
