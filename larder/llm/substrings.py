@@ -39,8 +39,8 @@ from larder.llm.words import byte_sums, mix, slices, span_hashes, text_bytes
 LENGTH = 100
 SAMPLE = 32
 PLACE_BITS = 30
-# Samples are settled in so many ranges of their names, one after another, so that only one range is sorted
-# on disk at a time.
+# Samples and strings are settled in so many ranges of their names, one after another, so that only one range
+# is sorted on disk at a time.
 RANGES = 6
 
 
@@ -115,10 +115,16 @@ def _compared(documents: DataFrame, runs: DataFrame) -> DataFrame:
     wanted = runs.groupBy("doc_id").agg(F.collect_set(F.struct("start", "strings")).alias("runs"))
     found = written(documents.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(
         strings, f"doc_id {kind}, start int, name bigint"), "compared-strings")
-    first = found.groupBy("name").agg(F.min(F.struct("doc_id", "start")).alias("first"),
-                                      F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return found.join(first, "name").where(F.struct("doc_id", "start") > F.col("first")).select(
-        "doc_id", "start", F.lit(1).alias("strings"))
+    return reduce(DataFrame.unionByName, [
+        written(_later(found.where(F.pmod("name", F.lit(RANGES)) == k)), "repeated-places") for k in range(RANGES)
+    ]).withColumn("strings", F.lit(1))
+
+
+def _later(strings: DataFrame) -> DataFrame:
+    """``doc_id, start`` of all strings but the first of each name."""
+    first = strings.groupBy("name").agg(F.min(F.struct("doc_id", "start")).alias("first"),
+                                        F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return strings.join(first, "name").where(F.struct("doc_id", "start") > F.col("first")).select("doc_id", "start")
 
 
 def _settled(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
