@@ -8,7 +8,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from larder.jobs.common import tables
-from larder.operators import customers
+from larder.operators import customers, returning
 from larder.session import new_output_dir
 
 
@@ -26,3 +26,8 @@ def merge_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
 def recommend_menu_items(spark: SparkSession, root: str,
                          until: dt.datetime = dt.datetime(2026, 2, 1)) -> DataFrame:
     return customers.recommend_menu_items(tables(spark, root), until)
+
+
+def predict_returning_customers(spark: SparkSession, root: str,
+                                until: dt.datetime = dt.datetime(2026, 2, 1)) -> DataFrame:
+    return returning.predict_returning_customers(tables(spark, root), until)
