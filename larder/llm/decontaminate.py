@@ -111,7 +111,9 @@ def latent_words(documents: DataFrame, items: Items, weights: np.ndarray) -> np.
         return np.eye(len(weights))
     size, width = len(weights), DIMENSIONS + OVERSAMPLE
     random = np.random.RandomState(11).standard_normal((size, width))
-    shared = documents.sparkSession.sparkContext.broadcast((items, weights, weights[:, None] * random))
+    # Single precision within a slice of text, whose sums are short; sums over slices are doubles.
+    shared = documents.sparkSession.sparkContext.broadcast(
+        (items, weights, (weights[:, None] * random).astype(np.float32)))
 
     def multiplied(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, weight, directions = shared.value
@@ -124,9 +126,10 @@ def latent_words(documents: DataFrame, items: Items, weights: np.ndarray) -> np.
             inside = places >= 0
             if not inside.any():
                 continue
-            places, passage = places[inside], np.unique(passage[inside], return_inverse=True)[1]
-            starts = np.flatnonzero(np.r_[True, passage[1:] != passage[:-1]])
-            projected = np.add.reduceat(directions[places], starts, axis=0)
+            places, passage = places[inside], passage[inside]
+            begins = np.r_[True, passage[1:] != passage[:-1]]
+            projected = np.add.reduceat(directions[places], np.flatnonzero(begins), axis=0)
+            passage = np.cumsum(begins) - 1
             order = np.argsort(places, kind="stable")
             places = places[order]
             starts = np.flatnonzero(np.r_[True, places[1:] != places[:-1]])
@@ -145,7 +148,7 @@ def latent_words(documents: DataFrame, items: Items, weights: np.ndarray) -> np.
     for words in items.words:
         scaled = weights[words][:, None]
         np.add.at(product, words, scaled * (scaled * random[words]).sum(axis=0))
-    shift = 1e-9 * max(np.linalg.norm(product), 1.0)
+    shift = 1e-8 * max(np.linalg.norm(product), 1.0)
     product += shift * random
     core = random.T @ product
     values, vectors = np.linalg.eigh((core + core.T) / 2)
