@@ -2,12 +2,14 @@
 
 A page's markup is read into text blocks. Menus, headers, footers, side columns, notices, adverts,
 forms, scripts and reader comments are recognised by their elements, roles and class names and left
-out. Where a page marks its article, the article's blocks are its text.
+out. Where a page marks articles, only their blocks are left.
 
-Other pages are compared with the page of the same host whose URL path is nearest and which is no copy or
-near copy of them: the two pages' lines are aligned by their longest common subsequence, and the lines that
-both share are site furniture and are deleted. Pages of one host are ordered in ranges, so a host with a
-large share of all pages is spread over many tasks; only hashes of lines travel to the neighbour.
+Every page is then compared with the page of the same host whose URL path is nearest and which is no copy or
+near copy of it: the two pages' lines are aligned by their longest common subsequence, and the lines that
+both share are site furniture and are deleted. An article's markup protects its lines: it is deleted only as
+a whole, if it shares every line, as the teasers that a site shows beside each article do. Pages of one host
+are ordered in ranges, so a host with a large share of all pages is spread over many tasks; only hashes of
+lines travel to the neighbour.
 
 Copies (pages with equal lines) and versions (pages with the same longest line) are groups with one place
 each in the order of paths, so that the neighbours of a group are other pages however large it is. A
@@ -15,8 +17,8 @@ neighbour that shares most of a page's text may still be a version of it; then t
 
 * Null or empty markup gives an empty text, a null URL a page without neighbours.
 * Nothing is deleted from a page whose neighbours all share nearly all its text: they are versions of it.
-* Rows that repeat a page_id are extracted one by one if they mark an article; otherwise they must be
-  equal, and give equal results. An empty table gives an empty one.
+* Rows that repeat a page_id are extracted one by one; as neighbours, one of them stands for all. An empty
+  table gives an empty one.
 """
 
 from __future__ import annotations
@@ -54,13 +56,14 @@ NAMED = re.compile(
 
 
 class BlockReader(HTMLParser):
-    """Collects the text blocks of a page: (text, inside an article, furniture)."""
+    """Collects the text blocks of a page: (text, number of its article or 0, furniture)."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, bool, bool]] = []
-        self.open: list[tuple[str, bool, bool]] = []
-        self.article = self.furniture = False
+        self.blocks: list[tuple[str, int, bool]] = []
+        self.open: list[tuple[str, int, bool]] = []
+        self.article = self.articles = 0
+        self.furniture = False
         self.parts: list[str] = []
 
     def end_block(self) -> None:
@@ -76,9 +79,10 @@ class BlockReader(HTMLParser):
             return
         self.open.append((tag, self.article, self.furniture))
         if tag in ARTICLE and not self.furniture:
-            self.article = True
+            self.articles += 1
+            self.article = self.articles
         named = {k: v or "" for k, v in attrs if k in ("class", "id", "role", "hidden")}
-        heading = tag == "header" and self.article
+        heading = tag == "header" and self.article > 0
         if ((tag in FURNITURE and not heading) or "hidden" in named
                 or named.get("role", "").lower() in ROLES
                 or (tag not in ("html", "body") and tag not in ARTICLE
@@ -109,7 +113,7 @@ class BlockReader(HTMLParser):
         self.parts.append(data)
 
 
-def read_blocks(html: str) -> list[tuple[str, bool, bool]]:
+def read_blocks(html: str) -> list[tuple[str, int, bool]]:
     """A page's text blocks in order."""
     reader = BlockReader()
     reader.feed(html)
@@ -151,55 +155,62 @@ def shared_lines(own: list[int], other: list[int]) -> set[int]:
     return found
 
 
-def without_furniture(lines: list[str], neighbours: list[list[int]]) -> list[str]:
-    """The lines that a page does not share with the first neighbour that is no version of it.
+def site_furniture(own: list[int], sizes: list[int], articles: list[int],
+                   neighbours: list[list[int]]) -> list[int]:
+    """Places of the lines that a page shares with the first neighbour that is no version of it.
 
-    A neighbour that shares nothing has another layout and does not count.
+    A line of an article (``articles`` has its number, else 0) is none if any line of the article isn't
+    shared. A neighbour that shares nothing has another layout and does not count.
     """
-    own = [xxhash.xxh3_64_intdigest(t) - 2**63 for t in lines]
-    size = sum(map(len, lines))
+    size = sum(sizes)
     furniture, least = set(), VERSION_SHARE
     for other in neighbours:
         shared = shared_lines(own, other)
         if not shared:
             continue
-        share = sum(len(lines[i]) for i in shared) / max(size, 1)
+        share = sum(sizes[i] for i in shared) / max(size, 1)
         if share < least:
             furniture, least = shared, share
         if share < DOUBTFUL_SHARE:
             break
-    return [t for i, t in enumerate(lines) if i not in furniture]
+    own_articles = {a for i, a in enumerate(articles) if a and i not in furniture}
+    return sorted(i for i in furniture if articles[i] not in own_articles)
+
+
+def _hashed(text: str) -> int:
+    return xxhash.xxh3_64_intdigest(text) - 2**63
 
 
 def _read_pages(pages: DataFrame) -> DataFrame:
-    """Per page: its text if the article is marked, else its lines; and hashes of all lines.
+    """Per page: ``lines`` that may be its text, ``hashes`` of all its lines, and ``own``, which has the
+    place in ``hashes``, the length and the number of the article of each of ``lines``.
 
-    ``copies`` is equal for pages with equal text, ``versions`` for pages with the same longest line.
+    ``copies`` is equal for pages with equal lines, ``versions`` for pages with the same longest line.
     """
     kind = pages.schema["page_id"].dataType.simpleString()
+    numbers = pa.list_(pa.list_(pa.int32()))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            marked, texts, lines, hashes, copies, versions = [], [], [], [], [], []
+            lines, own, hashes, copies, versions = [], [], [], [], []
             for html in batch.column("html"):
                 blocks = read_blocks(html.as_py() or "")
-                main = [text for text, article, furniture in blocks if article and not furniture]
-                marked.append(bool(main))
-                texts.append(" ".join(main))
-                rest = [] if main else [t for t, _, furniture in blocks if not furniture]
-                lines.append(rest)
-                copies.append(xxhash.xxh3_64_intdigest("\n".join(main or rest)) - 2**63)
-                versions.append(xxhash.xxh3_64_intdigest(max(main or rest, key=len, default="")) - 2**63)
-                hashes.append([xxhash.xxh3_64_intdigest(t) - 2**63 for t, *_ in blocks])
+                places = [i for i, (_, _, furniture) in enumerate(blocks) if not furniture]
+                places = [i for i in places if blocks[i][1]] or places
+                texts, articles = [blocks[i][0] for i in places], [blocks[i][1] for i in places]
+                lines.append(texts)
+                own.append([places, [len(t) for t in texts], articles])
+                hashes.append([_hashed(t) for t, *_ in blocks])
+                copies.append(_hashed("\n".join([*texts, *map(str, articles)])))
+                versions.append(_hashed(max(texts, key=len, default="")))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"), pa.array(marked, pa.bool_()),
-                 pa.array(texts, pa.string()), pa.array(lines, pa.list_(pa.string())),
-                 pa.array(hashes, pa.list_(pa.int64())), pa.array(copies, pa.int64()),
-                 pa.array(versions, pa.int64())],
-                names=["page_id", "url", "marked", "text", "lines", "hashes", "copies", "versions"])
+                [batch.column("page_id"), batch.column("url"), pa.array(lines, pa.list_(pa.string())),
+                 pa.array(own, numbers), pa.array(hashes, pa.list_(pa.int64())),
+                 pa.array(copies, pa.int64()), pa.array(versions, pa.int64())],
+                names=["page_id", "url", "lines", "own", "hashes", "copies", "versions"])
 
     return pages.select("page_id", "url", "html").mapInArrow(
-        read, f"page_id {kind}, url string, marked boolean, text string, lines array<string>, "
+        read, f"page_id {kind}, url string, lines array<string>, own array<array<int>>, "
               "hashes array<bigint>, copies bigint, versions bigint")
 
 
@@ -239,28 +250,32 @@ def extract_text(pages: DataFrame) -> DataFrame:
     read = written(_read_pages(pages), "page-lines")
     placed = read.withColumn("host", F.lower(F.try_parse_url("url", F.lit("HOST")))).withColumn(
         "path", F.coalesce(F.try_parse_url("url", F.lit("PATH")), F.lit("")))
-    rest = placed.where("not marked").select("page_id", "url", "host", "lines", "copies", "versions")
     hashes = read.select(F.col("page_id").alias("near_id"), "hashes").dropDuplicates(["near_id"])
-    compared_with = rest
+    # Copies have the same lines and neighbours, so each group of them is compared once, without its text.
+    own = placed.where("host is not null").select("host", "copies", "own", "hashes").dropDuplicates(["host", "copies"])
+    near = placed.where("host is not null").select("host", "copies", "versions").distinct()
     for group in ("copies", "versions"):
-        near = nearest_pages(placed.select("page_id", "host", "path", group), group).join(
-            rest.select("host", group).distinct(), ["host", group], "left_semi")
-        near = written(near.join(hashes, "near_id").groupBy("host", group).agg(
-            F.sort_array(F.collect_list(F.struct("place", "hashes"))).alias("near")), "near-pages")
-        compared_with = compared_with.join(
-            near.withColumnRenamed("near", f"near_{group}"), ["host", group], "left")
-    kind = pages.schema["page_id"].dataType.simpleString()
+        near = near.join(nearest_pages(placed.select("page_id", "host", "path", group), group).groupBy(
+            "host", group).agg(F.sort_array(F.collect_list(F.struct("place", "near_id"))).alias(f"near_{group}")),
+            ["host", group])
+    near = near.select("host", "copies", F.posexplode(F.array_distinct(F.concat(
+        "near_copies.near_id", "near_versions.near_id"))).alias("place", "near_id")).join(hashes, "near_id").groupBy(
+        "host", "copies").agg(F.sort_array(F.collect_list(F.struct("place", F.col("hashes").alias("lines")))).alias("near"))
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = [" ".join(without_furniture(lines, [x["hashes"] for x in (*(a or ()), *(b or ()))]))
-                     for lines, a, b in zip(*(batch.column(c).to_pylist()
-                                              for c in ("lines", "near_copies", "near_versions")))]
+            found = []
+            for (places, sizes, articles), lines, others in zip(*(
+                    batch.column(c).to_pylist() for c in ("own", "hashes", "near"))):
+                found.append(site_furniture(
+                    [lines[i] for i in places], sizes, articles, [x["lines"] for x in others]))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string())],
-                names=["page_id", "url", "text"])
-
-    texts = compared_with.select("page_id", "url", "lines", "near_copies", "near_versions").mapInArrow(
-        compared, f"page_id {kind}, url string, text string")
-    return read.where("marked").select("page_id", "url", "text").unionByName(texts).withColumn(
+                [batch.column("host"), batch.column("copies"), pa.array(found, pa.list_(pa.int32()))],
+                names=["host", "copies", "furniture"])
+
+    furniture = written(own.join(near, ["host", "copies"]).mapInArrow(
+        compared, "host string, copies bigint, furniture array<int>").where("size(furniture) > 0"), "site-furniture")
+    left = F.filter("lines", lambda _, i: ~F.array_contains(F.coalesce("furniture", F.array().cast("array<int>")), i))
+    return placed.join(furniture, ["host", "copies"], "left").select(
+        "page_id", "url", F.array_join(left, " ").alias("text")).withColumn(
         "n_chars", F.length("text").cast("bigint"))
