@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from larder.functions.ordered import DEFAULT_BUCKETS, bucket_column, prefix_sum
 from larder.sources.tables import Tables
 
+DAY = 86_400
+
 
 def _stretches(moves: DataFrame, amount: Column, buckets: int) -> DataFrame:
     """Ledger rows with ``amount`` above 0 and the running total before (``start``) and after (``end``) them."""
@@ -65,29 +67,47 @@ def delivery_use(t: Tables, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
         F.col("used").cast("decimal(24,4)"), "used_from", "used_until")
 
 
+def _second(moment: str) -> Column:
+    """Whole seconds up to a moment, the same in every time zone."""
+    return (F.unix_date(F.to_date(moment)).cast("bigint") * DAY + F.hour(moment) * 3600
+            + F.minute(moment) * 60 + F.second(moment))
+
+
 def delivery_orders(t: Tables, deliveries: DataFrame) -> DataFrame:
     """``transaction_id, order_id, customer_id`` of the completed orders that a delivery may have gone into.
 
     These were completed while the delivery was in use and have a product made with its ingredient. Orders
-    meet deliveries by ingredient and day, so that an ingredient of most recipes is spread over its days.
+    meet deliveries by ingredient and slot of time. An ingredient's slots are as long as its deliveries last
+    on average, a day at most: however busy the shop, few deliveries share a slot and few slots a delivery.
     """
+    in_use = deliveries.where("used_from is not null").select(
+        "transaction_id", "inventory_id", "used_from", "used_until")
+    slots = in_use.groupBy("inventory_id").agg(F.least(F.lit(DAY), F.ceil(
+        F.avg(_second("used_until") - _second("used_from"))) + 1).alias("length"))
+
+    def slot(moment: str) -> Column:
+        return F.floor(_second(moment) / F.col("length"))
+
     completed = t.cafe_orders.where("status = 'completed'").select("order_id", "customer_id", "updated_at")
-    recipes = t.recipe_lines.select("menu_item_id", "inventory_id").distinct()
+    recipes = t.recipe_lines.select("menu_item_id", "inventory_id").distinct().join(slots, "inventory_id")
+    # An order needs an ingredient once, however many of its products are made with it. There are several times
+    # as many of these rows as lines, so they are spread first, and sorted rather than held in a hash table.
     needs = t.order_lines.where("menu_item_id is not null").select("order_id", "menu_item_id").join(
         completed, "order_id").join(recipes, "menu_item_id").select(
-        "inventory_id", F.to_date("updated_at").alias("day"), "updated_at", "order_id", "customer_id")
-    in_use = deliveries.where("used_from is not null").select(
-        "transaction_id", "inventory_id", "used_from", "used_until",
-        F.explode(F.sequence(F.to_date("used_from"), F.to_date("used_until"))).alias("day"))
-    return needs.join(in_use, ["inventory_id", "day"]).where(
+        "inventory_id", slot("updated_at").alias("slot"), "updated_at", "order_id", "customer_id").repartition("inventory_id", "slot")
+    again = F.row_number().over(Window.partitionBy(*needs.columns).orderBy("order_id"))
+    needs = needs.withColumn("again", again).where("again = 1").drop("again")
+    in_slots = in_use.join(slots, "inventory_id").select(
+        *in_use.columns, F.explode(F.sequence(slot("used_from"), slot("used_until"))).alias("slot"))
+    return needs.join(in_slots, ["inventory_id", "slot"]).where(
         F.col("updated_at").between(F.col("used_from"), F.col("used_until"))).select(
-        "transaction_id", "order_id", "customer_id").distinct()
+        "transaction_id", "order_id", "customer_id")
 
 
 def delivery_report(deliveries: DataFrame, orders: DataFrame) -> DataFrame:
-    """The deliveries with the number of orders and customers they reached."""
+    """The deliveries with the number of orders and customers they reached; ``orders`` has no row twice."""
     reached = orders.groupBy("transaction_id", "customer_id").agg(
-        F.count_distinct("order_id").alias("n")).groupBy("transaction_id").agg(
+        F.count("order_id").alias("n")).groupBy("transaction_id").agg(
         F.sum("n").alias("orders"), F.count("customer_id").alias("customers"))
     return deliveries.join(reached, "transaction_id", "left").select(
         *deliveries.columns, *[F.coalesce(c, F.lit(0)).alias(c) for c in ("orders", "customers")])
