@@ -1,12 +1,12 @@
 """Repair of a snapshot that breaks the schema's guarantees.
 
 Tables are settled parents first, so that a row whose parent was removed goes as well. Each table takes
-one scan, a join per reference, and one grouped aggregate where values must be unique.
+one scan, a join per reference, and one window where values must be unique.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.operators.audit import FOREIGN_KEYS, NULLABLE, UNIQUE, row_violations
@@ -49,14 +49,17 @@ def judge_rows(rows: DataFrame, table: str, parents: dict[str, DataFrame]) -> Da
 def _judge_unique(judged: DataFrame, table: str) -> DataFrame:
     """Removes all but the lowest key of the rows left that share a value; cleared rows share none."""
     key, columns = KEY_COLUMNS[table], UNIQUE[table]
-    first = (judged.where(F.col("_action").isNull()).dropna(subset=columns).groupBy(*columns)
-             .agg(F.min(key).alias("_first"), F.max(key).alias("_last"))
-             .where(F.col("_first") < F.col("_last")).drop("_last"))
-    clashes = F.col("_action").isNull() & (F.col(key) > F.col("_first"))
-    return judged.join(first, columns, "left").select(
+    shares = F.col("_action").isNull()
+    for column in columns:
+        shares = shares & F.col(column).isNotNull()
+    # Rows that can't clash are told apart by their key, so that nulls make no large group.
+    # They are spread anew, as one task would otherwise hold them sorted for the references as well.
+    judged = judged.withColumn("_alone", F.when(~shares, F.col(key))).repartition(*columns, "_alone")
+    clashes = shares & (F.col(key) > F.min(key).over(Window.partitionBy(*columns, "_alone")))
+    return judged.withColumn("_clashes", clashes).select(
         *[c for c in judged.columns if not c.startswith("_")],
-        F.when(clashes, F.array(F.lit("unique"))).otherwise(F.col("_rules")).alias("_rules"),
-        F.when(clashes, REMOVED).otherwise(F.col("_action")).alias("_action"))
+        F.when(F.col("_clashes"), F.array(F.lit("unique"))).otherwise(F.col("_rules")).alias("_rules"),
+        F.when(F.col("_clashes"), REMOVED).otherwise(F.col("_action")).alias("_action"))
 
 
 def kept_rows(judged: DataFrame, table: str) -> DataFrame:
