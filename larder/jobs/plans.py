@@ -13,7 +13,7 @@ from larder.jobs.common import data_clock, tables
 from larder.jobs.intake import parsed_requests
 from larder.plans import merge, replay
 from larder.session import new_output_dir
-from larder.sources.snapshot import save_tables, write_snapshot
+from larder.sources.snapshot import write_snapshot
 
 
 def load_snapshot(spark: SparkSession, root: str) -> DataFrame:
@@ -35,7 +35,6 @@ def replay_request_log(spark: SparkSession, root: str) -> DataFrame:
     """Applies the whole request log; writes the next snapshot and returns the verdicts."""
     t = tables(spark, root)
     base = new_output_dir(spark, "replayed")
-    verdicts, after = replay.replay(t, parsed_requests(spark, root), data_clock(t),
-                                    os.path.join(base, "phases"))
-    save_tables(after, os.path.join(base, "tables"))
+    verdicts, _ = replay.replay(t, parsed_requests(spark, root), data_clock(t),
+                                os.path.join(base, "phases"), os.path.join(base, "tables"))
     return verdicts

@@ -8,7 +8,8 @@ order stands in for the interleaving of the log.
 
 After every phase the tables it changed, and its verdicts, are written as Parquet under the
 run's folder and read back, so each phase plans against plain table scans instead of the
-whole chain of earlier phases.
+whole chain of earlier phases. The last phase that changes a table writes it to the next
+snapshot's folder, so that no table is copied at the end.
 """
 
 from __future__ import annotations
@@ -21,7 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from larder.operators import batch, catalog, orders
-from larder.sources.tables import Tables
+from larder.sources.tables import DOMAIN_TABLES, Tables
+
+# The last phase that changes each table; no phase changes customers.
+LAST_PHASE = {
+    "menu_items": "05-product-deletes", "recipe_lines": "05-product-deletes",
+    "price_changes": "05-product-deletes", "reservations": "09-order-deletes",
+    "cafe_orders": "10-batches", "order_lines": "10-batches", "status_events": "10-batches",
+    "stock_moves": "10-batches", "ingredients": "10-batches",
+}
 
 
 def _verdict_rows(df: DataFrame, route: str, note: str = "reason") -> DataFrame:
@@ -30,10 +39,11 @@ def _verdict_rows(df: DataFrame, route: str, note: str = "reason") -> DataFrame:
 
 
 def replay(t: Tables, parsed: DataFrame, now: dt.datetime,
-           work_dir: str) -> tuple[DataFrame, Tables]:
+           work_dir: str, out_dir: str) -> tuple[DataFrame, Tables]:
     """(verdicts, next snapshot): one verdict per request, ``seq, route, verdict, reason``.
 
-    ``work_dir`` is a new folder (on storage every executor reaches) for the phases' tables.
+    ``work_dir`` and ``out_dir`` are new folders (on storage every executor reaches) for the
+    phases' tables and for the ten tables of the next snapshot.
     """
     spark = parsed.sparkSession
     written: list[DataFrame] = []
@@ -44,8 +54,9 @@ def replay(t: Tables, parsed: DataFrame, now: dt.datetime,
         written.append(spark.read.parquet(os.path.join(path, "verdicts")))
         fresh = {}
         for name in changed:
-            after.get(name).write.mode("errorifexists").parquet(os.path.join(path, name))
-            fresh[name] = spark.read.parquet(os.path.join(path, name))
+            target = os.path.join(out_dir if LAST_PHASE[name] == phase else path, name)
+            after.get(name).write.mode("errorifexists").parquet(target)
+            fresh[name] = spark.read.parquet(target)
         return after.with_tables(**fresh)
 
     def deleted(df: DataFrame, key: str, route: str) -> DataFrame:
@@ -95,4 +106,7 @@ def replay(t: Tables, parsed: DataFrame, now: dt.datetime,
     t = save("10-batches", per_batch.select(
         "seq", F.lit("POST /orders/batch").alias("route"), "verdict", "reason"), step.tables,
         ("cafe_orders", "order_lines", "status_events", "stock_moves", "ingredients"))
+    for name in DOMAIN_TABLES:
+        if name not in LAST_PHASE:
+            t.get(name).write.mode("errorifexists").parquet(os.path.join(out_dir, name))
     return reduce(DataFrame.unionByName, written), t

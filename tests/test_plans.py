@@ -1,6 +1,9 @@
+import glob
 import os
 
 from larder.jobs import plans as jobs
+from larder.session import shared_dir
+from larder.sources.tables import DOMAIN_TABLES
 from tests import brute
 from tests.compare import duck_rows
 
@@ -10,6 +13,10 @@ def test_replay_gives_one_verdict_per_request(spark, small_dir):
     seqs = [r.seq for r in verdicts]
     assert sorted(seqs) == [r["seq"] for r in brute.requests(small_dir)]
     assert {r.verdict for r in verdicts} <= {"accepted", "rejected", "ignored", None}
+    # The next snapshot is complete, and the last phase wrote its tables there instead of leaving them to be copied.
+    base = max(glob.glob(os.path.join(shared_dir(spark), "replayed-*")), key=os.path.getmtime)
+    assert sorted(os.listdir(os.path.join(base, "tables"))) == sorted(DOMAIN_TABLES)
+    assert os.listdir(os.path.join(base, "phases", "10-batches")) == ["verdicts"]
 
 
 def test_snapshot_counts_collapse_only_identical_rows(spark, data_root):
