@@ -5,6 +5,7 @@ import pytest
 
 from larder.jobs.audits import repair_tables
 from larder.operators.audit import check_constraints
+from larder.operators.repair import judge_rows
 from larder.session import new_output_dir
 from larder.sources.snapshot import read_snapshot
 from larder.sources.tables import DOMAIN_TABLES, load_tables, schema_of
@@ -68,3 +69,8 @@ def test_each_rule_on_made_up_rows(spark, small_dir):
     kept = {r.order_item_id: r.menu_item_id for r in spark.read.parquet(f"{out}/snapshot/order_lines").collect()}
     assert kept == {1: 1, 3: None, 4: None, 6: None}
     assert spark.read.parquet(f"{out}/quarantine/order_lines").where("order_item_id = 5").first().menu_item_id == 99
+
+
+def test_unique_values_are_judged_in_one_reading(spark, small_dir, capsys):
+    judge_rows(load_tables(spark, small_dir).patrons, "patrons", {}).explain()
+    assert capsys.readouterr().out.count("FileScan parquet") == 1
