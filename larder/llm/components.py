@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.storage import written
+from larder.llm.storage import discard, written
 
 
 def _state(edges: DataFrame) -> tuple:
@@ -25,14 +25,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while now != before:
         both = edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
         least = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("low"))
-        edges = both.join(least, "u").where("v > u").select(
-            F.col("v").alias("u"), F.col("low").alias("v")).distinct()
-        edges = written(edges, "edges")
-        least = edges.groupBy("u").agg(F.min("v").alias("low"))
-        tied = edges.join(least, "u").where("v != low").select(
+        upward = written(both.join(least, "u").where("v > u").select(
+            F.col("v").alias("u"), F.col("low").alias("v")).distinct(), "edges")
+        discard(edges)
+        least = upward.groupBy("u").agg(F.min("v").alias("low"))
+        tied = upward.join(least, "u").where("v != low").select(
             F.col("v").alias("u"), F.col("low").alias("v"))
         edges = written(least.select("u", F.col("low").alias("v")).unionByName(tied).distinct(),
                         "edges")
+        discard(upward)
         before, now = now, _state(edges)
     return edges.select(F.col("u").alias("node"), F.col("v").alias("component")).unionByName(
         edges.select(F.col("v").alias("node"), F.col("v").alias("component")).distinct())

@@ -35,7 +35,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from larder.llm.components import connected_components
-from larder.llm.storage import written
+from larder.llm.skew import mark_rows
+from larder.llm.storage import discard, written
 from larder.llm.words import mix, shingle_sets, slices
 
 SHINGLE = 5
@@ -91,10 +92,11 @@ def set_parts(shingles: np.ndarray) -> list[tuple[int, np.ndarray]]:
 
 
 def _described(documents: DataFrame) -> DataFrame:
-    """Per document: set size, two hashes of the set, its histogram, and its parts by range of names."""
+    """Per document: set size, two hashes of the set, its histogram, and its parts by range of names.
+
+    ``most``, ``full`` and the ranges have an entry for every way to cut the set.
+    """
     kind = documents.schema["doc_id"].dataType.simpleString()
-    way = pa.struct([("most", pa.int64()), ("full", pa.int64()),
-                     *((name, pa.list_(pa.int64())) for name in RANGES)])
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -107,58 +109,65 @@ def _described(documents: DataFrame) -> DataFrame:
                 bins.append(np.minimum(histogram, 255).astype(np.uint8).tobytes())
                 odd.append(np.packbits(np.bincount((s & np.uint64(511)).astype(np.int64),
                                                    minlength=512) & 1).view(np.int64))
-                ways.append([{"most": most, "full": int((parts >= 0).sum()),
-                              **{name: parts[parts % len(RANGES) == k] for k, name in enumerate(RANGES)}}
-                             for most, parts in set_parts(s)])
+                ways.append(set_parts(s))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(marks, pa.string()),
-                 pa.array(bins, pa.binary()), pa.array(ways, pa.list_(way)),
-                 *(pa.array(column) for column in np.stack(odd, axis=1))],
-                names=["doc_id", "n_shingles", "mark", "bins", "ways", *ODD])
+                 pa.array(bins, pa.binary()), *(pa.array(column) for column in np.stack(odd, axis=1)),
+                 pa.array([[most for most, _ in w] for w in ways], pa.list_(pa.int64())),
+                 pa.array([[int((parts >= 0).sum()) for _, parts in w] for w in ways], pa.list_(pa.int64())),
+                 *(pa.array([[parts[parts % len(RANGES) == k] for _, parts in w] for w in ways],
+                            pa.list_(pa.list_(pa.int64()))) for k in range(len(RANGES)))],
+                names=["doc_id", "n_shingles", "mark", "bins", *ODD, "most", "full", *RANGES])
 
     return documents.select("doc_id", "text").mapInArrow(
         describe, f"doc_id {kind}, n_shingles bigint, mark string, bins binary, "
-                  "ways array<struct<most: bigint, full: bigint, "
-                  + ", ".join(f"{name}: array<bigint>" for name in RANGES) + ">>, "
-                  + ", ".join(f"{name} bigint" for name in ODD))
+                  + ", ".join(f"{name} bigint" for name in ODD) + ", most array<bigint>, full array<bigint>, "
+                  + ", ".join(f"{name} array<array<bigint>>" for name in RANGES)).withColumn(
+        "row", F.monotonically_increasing_id())
 
 
 def _copies(described: DataFrame) -> DataFrame:
-    """``doc_id, mark, first``: documents whose set an earlier document has as well."""
-    marks = described.select("doc_id", "mark")
+    """``row, doc_id, first``: documents whose set an earlier document has as well."""
+    marks = described.select("row", "doc_id", "mark")
     shared = marks.groupBy("mark").agg(
         F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
-    return marks.join(shared.drop("last"), "mark").where("doc_id != first").select(
-        "doc_id", "mark", "first")
+    return marks.join(shared.drop("last"), "mark").where("doc_id != first").select("row", "doc_id", "first")
 
 
-def _met_parts(ways: DataFrame, name: str) -> DataFrame:
-    """The parts of one range that several sets have, with their number ``often``."""
-    shared = written(ways.select(F.explode(name).alias("pivot")).groupBy("pivot").agg(
+def _met_parts(firsts: DataFrame, name: str) -> DataFrame:
+    """``way, pivot, often``: the parts of one range that several sets have, with their number."""
+    ways = firsts.select("row", F.posexplode(name).alias("at", "parts"))
+    shared = written(ways.select(F.explode("parts").alias("pivot")).groupBy("pivot").agg(
         F.count(F.lit(1)).alias("often")).where("often > 1"), "shared-parts")
-    return written(ways.select("doc", "mark", "n", "most", "full", F.explode(name).alias("pivot"))
-                   .join(shared, "pivot"), "met-parts")
+    met = written(ways.select((F.col("row") * 2 + F.col("at")).alias("way"), F.explode("parts").alias("pivot"))
+                  .join(shared, "pivot"), "met-parts")
+    discard(shared)
+    return met
 
 
-def _regions(described: DataFrame) -> DataFrame:
+def _regions(firsts: DataFrame) -> DataFrame:
     """``pivot, doc, n, centre``: who meets whom, in regions of two documents or more.
 
     The rarest parts of a set are its pivots: one more than the difference from a partner can touch.
     Parts that no other set has count among them, but nobody is met there.
     """
-    # Rows are many, so each carries a short hash of its set instead of the whole mark.
-    ways = written(described.select(
-        F.col("doc_id").alias("doc"), F.xxhash64("mark").alias("mark"), F.col("n_shingles").alias("n"),
-        F.inline("ways")), "set-parts")
-    met = reduce(DataFrame.unionByName, [_met_parts(ways, name) for name in RANGES])
-    rarest = Window.partitionBy("doc", "mark", "most").orderBy(F.expr("pivot < 0"), "often", "pivot")
-    own = Window.partitionBy("doc", "mark", "most")
-    members = written(
-        met.withColumn("place", F.row_number().over(rarest) + F.col("full") - F.count_if(F.col("pivot") >= 0).over(own))
-        .where("place <= most + 1").select("pivot", "doc", "n"), "pivots")
+    met = [_met_parts(firsts, name) for name in RANGES]
+    # Parts are many, so they carry only the number of their way; what else is known of it is added at the end.
+    ways = firsts.select(
+        "row", F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), "full", F.posexplode("most").alias("at", "most")
+    ).select((F.col("row") * 2 + F.col("at")).alias("way"), "doc", "n", "most", F.expr("full[at]").alias("full"))
+    rarest = Window.partitionBy("way").orderBy(F.expr("pivot < 0"), "often", "pivot")
+    placed = reduce(DataFrame.unionByName, met).select(
+        "way", "pivot", F.row_number().over(rarest).alias("place"),
+        F.count_if(F.col("pivot") >= 0).over(Window.partitionBy("way")).alias("shared"))
+    members = written(placed.join(ways, "way").where("place + full - shared <= most + 1").select("pivot", "doc", "n"),
+                      "pivots")
+    discard(*met)
     centres = members.groupBy("pivot").agg(
         F.min("doc").alias("centre"), F.max("doc").alias("last")).where("centre < last")
-    return members.join(centres.drop("last"), "pivot")
+    regions = written(members.join(centres.drop("last"), "pivot"), "region-members")
+    discard(members)
+    return regions
 
 
 def _close_pairs(pairs: DataFrame, described: DataFrame) -> DataFrame:
@@ -215,7 +224,9 @@ def _links(pairs: DataFrame, described: DataFrame, documents: DataFrame) -> Data
         differing.join(table.select(F.col("doc_id").alias("u"), F.col("shingles").alias("set_u")), "u")
         .join(table.select(F.col("doc_id").alias("v"), F.col("shingles").alias("set_v")), "v")
         .select("u", "v", "set_u", "set_v").mapInArrow(similar, f"u {kind}, v {kind}"))
-    return written(close.where("same").select("u", "v").unionByName(compared), "links")
+    links = written(close.where("same").select("u", "v").unionByName(compared), "links")
+    discard(close, table)
+    return links
 
 
 def _unconnected(members: DataFrame, found: DataFrame) -> DataFrame:
@@ -251,28 +262,34 @@ def _connect(found: DataFrame, links: DataFrame) -> DataFrame:
 
 def near_duplicates(documents: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id``: the least doc_id that links lead to, itself included."""
-    described = written(_described(documents), "shingle-facts")
+    described = written(_described(documents), "set-parts")
     copies = written(_copies(described), "copies")
-    firsts = described.join(copies, ["doc_id", "mark"], "left_anti")
-    members = written(_regions(firsts), "region-members")
+    firsts = mark_rows(described, copies, "copied").where("not copied").drop("copied")
+    members = _regions(firsts)
+    known = written(firsts.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), *ODD), "first-facts")
+    facts = written(described.select("doc_id", "n_shingles", "mark", "bins"), "shingle-facts")
+    discard(described)
+
     centred = members.select(F.col("doc").alias("u"), F.col("centre").alias("v")).where(
         "u != v").distinct()
-    found = connected_components(_links(centred, described, documents).unionByName(
+    found = connected_components(_links(centred, facts, documents).unionByName(
         copies.select(F.col("doc_id").alias("u"), F.col("first").alias("v"))))
-
-    facts = firsts.select(F.col("doc_id").alias("doc"), F.col("n_shingles").alias("n"), *ODD)
-    members = written(members.drop("centre").join(facts, ["doc", "n"]), "members")
+    regions, members = members, written(members.drop("centre").join(known, ["doc", "n"]), "members")
+    discard(regions, known, copies)
     for seed in range(FURTHER_CENTRES):
         open_members = _unconnected(members, found)
         centres = open_members.groupBy("pivot").agg(
             F.min_by(F.struct("doc", "n", "component", *ODD), F.xxhash64(F.lit(seed), "pivot", "doc")).alias("c")
         ).select("pivot", "c.*")
-        found = _connect(found, _links(_pairs(open_members, centres), described, documents))
+        found = _connect(found, _links(_pairs(open_members, centres), facts, documents))
+        discard(open_members)
     open_members = _unconnected(members, found)
-    found = _connect(found, _links(_pairs(open_members, open_members), described, documents))
-    return described.select("doc_id", "n_shingles").join(
+    found = _connect(found, _links(_pairs(open_members, open_members), facts, documents))
+    groups = written(facts.select("doc_id", "n_shingles").join(
         found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+        "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")), "near-duplicates")
+    discard(open_members, members, facts)
+    return groups
 
 
 def keep_one(documents: DataFrame) -> DataFrame:

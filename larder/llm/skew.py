@@ -1,4 +1,4 @@
-"""Joins with one fact row per key where a few keys may hold most rows."""
+"""Joins that leave the rows of a large table where they are."""
 
 from __future__ import annotations
 
@@ -22,3 +22,17 @@ def join_facts(rows: DataFrame, facts: DataFrame, key: str, often: str,
     common = F.broadcast(facts.where(is_common))
     return rows.join(common, key).unionByName(
         rows.join(common.select(key), key, "left_anti").join(facts.where(~is_common), key, how))
+
+
+def mark_rows(table: DataFrame, chosen: DataFrame, name: str) -> DataFrame:
+    """``table`` with a column ``name``: whether the number ``row`` of a row is among those ``chosen``.
+
+    ``row`` comes from ``monotonically_increasing_id`` and was written since. Every task gets a bit per row,
+    so that long rows need no shuffle.
+    """
+    bucket, place = F.bitmap_bucket_number("row"), F.bitmap_bit_position("row")
+    bits = chosen.groupBy(bucket.alias("bucket")).agg(F.bitmap_construct_agg(place).alias("bits"))
+    byte = F.conv(F.hex(F.substring("bits", (place / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    marked = F.coalesce(F.getbit(byte, (place % 8).cast("int")) == 1, F.lit(False))
+    return table.withColumn("bucket", bucket).join(F.broadcast(bits), "bucket", "left").select(
+        *table.columns, marked.alias(name))
