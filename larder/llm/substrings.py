@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from larder.llm.storage import written
+from larder.llm.storage import discard, written
 from larder.llm.words import byte_sums, mix, slices, span_hashes, text_bytes
 
 LENGTH = 100
@@ -93,6 +93,17 @@ def _sampled(documents: DataFrame) -> DataFrame:
         sample, f"doc_id {kind}, start int, strings int, sample bigint, around bigint")
 
 
+def _again(row: np.ndarray, start: np.ndarray, name: np.ndarray) -> np.ndarray:
+    """Whether a string also starts earlier in its own text, so that only documents remain to be compared."""
+    again = np.zeros(len(name), bool)
+    key = mix(name + mix(row.astype(np.uint64)))
+    ordered = np.sort(key)
+    several = np.flatnonzero(np.isin(key, ordered[1:][ordered[1:] == ordered[:-1]]))
+    several = several[np.lexsort((start[several], key[several]))]
+    again[several[1:][key[several[1:]] == key[several[:-1]]]] = True
+    return again
+
+
 def _compared(documents: DataFrame, runs: DataFrame) -> DataFrame:
     """Strings of the given runs that start earlier in another of them: ``doc_id, start, strings``."""
     kind = documents.schema["doc_id"].dataType.simpleString()
@@ -100,31 +111,31 @@ def _compared(documents: DataFrame, runs: DataFrame) -> DataFrame:
     def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             data, offsets = text_bytes(batch.column("text"))
-            sums, rows, starts = byte_sums(data), [], []
-            for i, runs_here in enumerate(batch.column("runs").to_pylist()):
-                for run in runs_here:
-                    starts.append(np.arange(run["start"], run["start"] + run["strings"]))
-                    rows.append(np.full(run["strings"], i))
-            row, start = np.concatenate(rows), np.concatenate(starts)
+            sums, found = byte_sums(data), batch.column("runs")
+            first, count = (found.flatten().field(c).to_numpy().astype(np.int64) for c in ("start", "strings"))
+            row = np.repeat(np.repeat(np.arange(batch.num_rows), found.value_lengths().to_numpy()), count)
+            start = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
             at = start + offsets[row]
+            name = span_hashes(sums, at, at + LENGTH)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id").take(pa.array(row)), pa.array(start.astype(np.int32)),
-                 pa.array(span_hashes(sums, at, at + LENGTH).view(np.int64))],
-                names=["doc_id", "start", "name"])
+                 pa.array(name.view(np.int64)), pa.array(_again(row, start, name))],
+                names=["doc_id", "start", "name", "again"])
 
     wanted = runs.groupBy("doc_id").agg(F.collect_set(F.struct("start", "strings")).alias("runs"))
     found = written(documents.select("doc_id", "text").join(wanted, "doc_id").mapInArrow(
-        strings, f"doc_id {kind}, start int, name bigint"), "compared-strings")
-    return reduce(DataFrame.unionByName, [
-        written(_later(found.where(F.pmod("name", F.lit(RANGES)) == k)), "repeated-places") for k in range(RANGES)
-    ]).withColumn("strings", F.lit(1))
+        strings, f"doc_id {kind}, start int, name bigint, again boolean"), "compared-strings")
+    places = [written(_later(found.where(F.pmod("name", F.lit(RANGES)) == k)), "repeated-places")
+              for k in range(RANGES)]
+    discard(found)
+    return reduce(DataFrame.unionByName, places).withColumn("strings", F.lit(1))
 
 
 def _later(strings: DataFrame) -> DataFrame:
     """``doc_id, start`` of all strings but the first of each name."""
-    first = strings.groupBy("name").agg(F.min(F.struct("doc_id", "start")).alias("first"),
-                                        F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return strings.join(first, "name").where(F.struct("doc_id", "start") > F.col("first")).select("doc_id", "start")
+    first = strings.groupBy("name").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("n")).where(
+        "n > 1").drop("n")
+    return strings.join(first, "name").where("again or doc_id > first").select("doc_id", "start")
 
 
 def _settled(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -139,13 +150,16 @@ def _settled(runs: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.struct("doc_id", "start") > F.col("first")).select("doc_id", "start", "strings")
     several = kinds.groupBy("sample").agg(F.count(F.lit(1)).alias("kinds")).where("kinds > 1")
     differing = kinds.join(several, "sample").select("first.*", "strings")
-    return written(whole, "repeated-runs"), written(differing, "differing-runs")
+    settled = written(whole, "repeated-runs"), written(differing, "differing-runs")
+    discard(often, kinds)
+    return settled
 
 
 def repeated_strings(documents: DataFrame) -> DataFrame:
     """All strings that also start earlier, as runs ``doc_id, start, strings``."""
     runs = written(_sampled(documents), "runs")
     settled = [_settled(runs.where(F.pmod("sample", F.lit(RANGES)) == k)) for k in range(RANGES)]
+    discard(runs)
     whole, differing = (reduce(DataFrame.unionByName, part) for part in zip(*settled))
     return whole.unionByName(_compared(documents, differing))
 
