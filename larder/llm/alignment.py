@@ -13,7 +13,7 @@ inverted index:
 3. The counts travel back along the same bitmaps, and every block adds up the scores of its documents.
 
 No token spans a place where white space follows another character, so each such piece of text is encoded
-and aligned once per block, however often it occurs.
+and aligned once per block, however often it occurs. Many new pieces are encoded and aligned together.
 
 * Null and empty texts have no tokens. Neither have texts that a tokenizer doesn't give back byte for byte.
 * Each row is a document of its own, also where ids repeat or are null.
@@ -46,6 +46,8 @@ BLOCK_DOCUMENTS = 1 << 16
 BLOCK_PIECES = 400_000
 # Different pieces that a task remembers from block to block.
 MAX_PIECES = 120_000
+# New pieces that are encoded as one text.
+JOINED = 100
 BATCH_ROWS = 50_000
 # Bits of a token id within a pair.
 ID_BITS = 22
@@ -123,65 +125,105 @@ def load_encoder(path: str) -> Encoder:
     return _sentence_pieces(path) if path.endswith(".model") else _byte_level(path)
 
 
+def shared_cuts(*encoders: Encoder) -> str:
+    """The ``cuts`` that all encoders have; none if a space is not among them."""
+    cuts = "".join(c for c in encoders[0].cuts if all(c in e.cuts for e in encoders))
+    return cuts if " " in cuts else ""
+
+
 def piece_pattern(*encoders: Encoder) -> re.Pattern:
     """Cuts a text that starts with a space where tokens of all encoders end."""
-    cuts = "".join(c for c in encoders[0].cuts if all(c in e.cuts for e in encoders))
-    if " " not in cuts:
+    cuts = shared_cuts(*encoders)
+    if not cuts:
         return re.compile(r"(?s).+")
     return re.compile(rf"[{cuts}]\s*\S*(?:[^\S{cuts}]\s*\S*)*")
 
 
-def aligned(a: list[int], b: list[int], bytes_a: list[bytes], bytes_b: list[bytes]
-            ) -> tuple[str, int, list[int]]:
-    """The groups as text, their number, and the linked pairs of two encodings of the same bytes."""
-    links, groups = [], []
-    i = j = first_a = first_b = 0
-    end_a, end_b = len(bytes_a[a[0]]), len(bytes_b[b[0]])
-    while True:
-        links.append(a[i] << ID_BITS | b[j])
-        if end_a == end_b:
-            groups.append(",".join(map(str, a[first_a:i + 1])) + "|"
-                          + ",".join(map(str, b[first_b:j + 1])))
-            i, j = i + 1, j + 1
-            if i == len(a):
-                return ";".join(groups), len(groups), links
-            first_a, first_b = i, j
-            end_a += len(bytes_a[a[i]])
-            end_b += len(bytes_b[b[j]])
-        elif end_a < end_b:
-            i += 1
-            end_a += len(bytes_a[a[i]])
-        else:
-            j += 1
-            end_b += len(bytes_b[b[j]])
+class Aligned(NamedTuple):
+    """Of every piece its groups as text, each with a semicolon, and ``FACTS``; and all linked pairs in order."""
+    groups: list[bytes]
+    facts: np.ndarray
+    pairs: np.ndarray
+
+
+@lru_cache(maxsize=1)
+def _written_ids(size: int) -> pa.Array:
+    """Every token id in decimals, followed by a comma, a bar and a semicolon in turn."""
+    return pa.array([f"{i}{mark}" for i in range(size) for mark in ",|;"])
+
+
+def aligned(a: np.ndarray, b: np.ndarray, lengths_a: np.ndarray, lengths_b: np.ndarray,
+            pieces: np.ndarray) -> Aligned:
+    """Aligns two encodings of the same bytes; ``pieces`` are the lengths of the pieces that these consist of."""
+    ends_a, ends_b, ends = np.cumsum(lengths_a[a]), np.cumsum(lengths_b[b]), np.cumsum(pieces)
+    # Between two neighbouring ends of tokens lies the overlap of one token of each side.
+    overlaps = np.union1d(ends_a, ends_b)
+    pairs = a[np.searchsorted(ends_a, overlaps)] << ID_BITS | b[np.searchsorted(ends_b, overlaps)]
+    cuts = np.intersect1d(ends_a, ends_b, assume_unique=True)
+    until_a, until_b = np.searchsorted(ends_a, cuts, side="right"), np.searchsorted(ends_b, cuts, side="right")
+
+    # A group's tokens of the first side stand before those of the second.
+    order = np.empty(len(a) + len(b), np.int64)
+    order[np.arange(len(a)) + np.r_[0, until_b][np.searchsorted(cuts, ends_a)]] = 3 * a
+    order[np.arange(len(b)) + until_a[np.searchsorted(cuts, ends_b)]] = 3 * b
+    order[until_a + np.r_[0, until_b[:-1]] - 1] += 1
+    order[until_a + until_b - 1] += 2
+    text = _written_ids(max(len(lengths_a), len(lengths_b))).take(pa.array(order))
+    raw, offsets = text.buffers()[2].to_pybytes(), np.frombuffer(text.buffers()[1], np.int32)
+
+    counts = np.stack([np.searchsorted(x, ends, side="right") for x in (ends_a, ends_b, cuts, overlaps)], axis=1)
+    at = np.r_[0, offsets[counts[:, 0] + counts[:, 1]]].tolist()
+    return Aligned([raw[start:end] for start, end in zip(at, at[1:])],
+                   np.diff(counts, axis=0, prepend=0), pairs)
 
 
 class Pieces:
     """Pieces of text seen so far, each with its groups, its linked pairs and its counts."""
 
     def __init__(self, first: Encoder, second: Encoder):
-        self.first, self.second = first, second
+        self.encoders = first, second
+        self.lengths = [np.array([len(t) for t in e.token_bytes], np.int64) for e in self.encoders]
+        self.joined = JOINED if shared_cuts(first, second) else 1
         self.clear()
 
     def clear(self) -> None:
         self.index: dict[str, int] = {}
-        self.groups: list[str | None] = []
-        self.links: list[list[int]] = []
-        self.facts: list[tuple[int, int, int, int]] = []
+        self.groups: list[bytes | None] = []
+        self.pairs: list[np.ndarray] = [np.zeros(0, np.int64)]
+        self.facts: list[np.ndarray] = [np.zeros((0, len(FACTS)), np.int64)]
 
     def add(self, pieces: list[str]) -> None:
         """Encodes the pieces that are new; one that an encoder doesn't give back gets no groups."""
         new = [p for p in dict.fromkeys(pieces) if p not in self.index]
-        for piece, a, b in zip(new, self.first.encode(new), self.second.encode(new)):
-            raw = piece.encode()
-            whole = (b"".join(map(self.first.token_bytes.__getitem__, a)) == raw
-                     and b"".join(map(self.second.token_bytes.__getitem__, b)) == raw)
-            groups, count, links = aligned(a, b, self.first.token_bytes, self.second.token_bytes) \
-                if whole else (None, 0, [])
-            self.index[piece] = len(self.groups)
-            self.groups.append(groups)
-            self.links.append(links)
-            self.facts.append((len(a), len(b), count, len(links)))
+        # White space at the end would meet that of the next piece.
+        inner, last = [p for p in new if not p[-1].isspace()], [p for p in new if p[-1].isspace()]
+        self._add([*(inner[k:k + self.joined] for k in range(0, len(inner), self.joined)), *([p] for p in last)])
+
+    def _add(self, rows: list[list[str]]) -> None:
+        """Adds rows of pieces, each encoded as one text; where that fails, piece by piece."""
+        texts = ["".join(row) for row in rows]
+        read, alone, ids = [], [], ([], [])
+        for row, text, *sides in zip(rows, texts, *(e.encode(texts) for e in self.encoders)):
+            raw = text.encode()
+            if all(b"".join(map(e.token_bytes.__getitem__, side)) == raw for e, side in zip(self.encoders, sides)):
+                read += row
+                for known, side in zip(ids, sides):
+                    known += side
+            elif len(row) > 1:
+                alone += [[piece] for piece in row]
+            else:
+                self._keep(row, Aligned([None], np.zeros((1, len(FACTS)), np.int64), self.pairs[0]))
+        if read:
+            self._keep(read, aligned(*(np.array(side, np.int64) for side in ids), *self.lengths,
+                                     np.array([len(piece.encode()) for piece in read])))
+        if alone:
+            self._add(alone)
+
+    def _keep(self, pieces: list[str], found: Aligned) -> None:
+        self.index.update(zip(pieces, range(len(self.groups), len(self.groups) + len(pieces))))
+        self.groups += found.groups
+        self.facts.append(found.facts)
+        self.pairs.append(found.pairs)
 
 
 def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
@@ -196,8 +238,8 @@ def postings(documents: list[np.ndarray], pieces: Pieces) -> tuple[np.ndarray, n
     held, times = np.unique(place << 40 | np.concatenate([np.zeros(0, np.int64), *documents]),
                             return_counts=True)
     place, piece = held >> 40, held & ((1 << 40) - 1)
-    lengths = np.array([len(links) for links in pieces.links], np.int64)
-    pairs = np.array([pair for links in pieces.links for pair in links], np.int64)
+    lengths = np.concatenate(pieces.facts)[:, FACTS.index("n_links")]
+    pairs = np.concatenate(pieces.pairs)
     of_piece = lengths[piece]
     at = _ranges((np.cumsum(lengths) - lengths)[piece], of_piece)
     keys = pairs[at] << 16 | np.repeat(place, of_piece)
@@ -236,7 +278,7 @@ def _block(number: int, ids: list, documents: list, hashes: list[str], pieces: P
             [columns[f.name].cast(f.type) if f.name in columns else pa.nulls(size, f.type)
              for f in schema], schema=schema)
 
-    facts = np.array(pieces.facts, np.int64).reshape(-1, len(FACTS))
+    facts = np.concatenate(pieces.facts)
     sums = np.array([facts[d].sum(axis=0) for d in documents])
     yield batch(len(ids), doc_id=pa.array(ids, schema.field("doc_id").type),
                 place=pa.array(np.arange(len(ids))), groups_sha256=pa.array(hashes),
@@ -290,7 +332,7 @@ def _index(documents: DataFrame, first: str, second: str) -> DataFrame:
                     at, groups = [], []
                 ids.append(doc_id)
                 held.append(np.array(at, np.int64))
-                hashes.append(hashlib.sha256(";".join(groups).encode()).hexdigest() if groups else "")
+                hashes.append(hashlib.sha256(b"".join(groups)[:-1]).hexdigest() if groups else "")
                 size += len(at)
         if ids:
             yield from _block(number, ids, held, hashes, pieces, schema)

@@ -74,6 +74,17 @@ def test_texts_are_cut_at_words():
     assert cut.findall(" tea  for\ntwo ") == [" tea", "  for", "\ntwo", " "]
 
 
+def test_new_pieces_are_encoded_together():
+    texts = []
+
+    def counted(encoder):
+        return encoder._replace(encode=lambda pieces: texts.extend(pieces) or encoder.encode(pieces))
+
+    pieces = alignment.Pieces(*(counted(alignment.load_encoder(path)) for path in (FIRST, SECOND)))
+    pieces.add([f" tea{k}" for k in range(1000)])
+    assert len(pieces.index) == 1000 and len(texts) <= 20
+
+
 def test_odd_tables(spark):
     assert alignment.align_tokenizers(spark.createDataFrame([], SCHEMA), FIRST, SECOND).count() == 0
     rows = spark.createDataFrame([(None, "a b", 1), (1, "a b", 1), (1, "a b", 1)], SCHEMA)
