@@ -44,11 +44,11 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The column's UTF-8 bytes in one array, and where each text starts (one more at the end).
+    """The bytes of a text (in UTF-8) or binary column in one array, and where each row starts (one more at the end).
 
-    A null text counts as empty.
+    A null row counts as empty.
     """
-    filled = column.fill_null("").cast(pa.large_string())
+    filled = column.fill_null("").cast(pa.large_binary())
     offsets = np.frombuffer(filled.buffers()[1], dtype=np.int64)[
         filled.offset:filled.offset + len(filled) + 1]
     data = filled.buffers()[2]
@@ -56,15 +56,15 @@ def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return raw[offsets[0]:offsets[-1]], offsets - offsets[0]
 
 
-def slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cuts batches between rows so that each holds few megabytes of text (or one longer text)."""
+def slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cuts batches between rows so that each holds ``size`` bytes of the column at most (or one longer row)."""
     for batch in batches:
         if not batch.num_rows:
             continue
         _, offsets = text_bytes(batch.column(column))
         start = 0
         while start < batch.num_rows:
-            end = int(np.searchsorted(offsets, offsets[start] + SLICE_BYTES, side="right")) - 1
+            end = int(np.searchsorted(offsets, offsets[start] + size, side="right")) - 1
             end = min(max(end, start + 1), batch.num_rows)
             yield batch.slice(start, end - start)
             start = end
